@@ -11,8 +11,20 @@ ZSCORED = FEATURE_COLUMNS + ["target"]
 MODEL_FEATURES = [f"{c}_z" for c in FEATURE_COLUMNS]
 
 
+def present(c: str) -> str:
+    """True when ``c`` is neither null nor NaN (infinity is present).
+
+    Written with isfinite/isinf, which classify every stored NaN reliably."""
+    return f"(isfinite({c}) OR isinf({c}))"
+
+
+def missing(c: str) -> str:
+    """True when ``c`` is null or NaN."""
+    return f"NOT coalesce({present(c)}, false)"
+
+
 def _finite(c: str) -> str:
-    return f"CASE WHEN isnan({c}) OR isinf({c}) THEN NULL ELSE {c} END AS {c}"
+    return f"CASE WHEN isfinite({c}) THEN {c} END AS {c}"
 
 
 def clean_ctes(source: str = "market_raw") -> str:
