@@ -144,13 +144,14 @@ def newest_delivery(feed: DataFrame) -> DataFrame:
     return feed.where(F.col("delivery_id") == newest)
 
 
-def distinct_complete_bars(rows: DataFrame) -> DataFrame:
-    """Complete bars, one per (symbol, trade_date); differing copies resolved by
-    the latest ``delivered_at``."""
+def distinct_complete_bars(rows: DataFrame, by=()) -> DataFrame:
+    """Complete bars, one per (``by``..., symbol, trade_date); differing copies
+    resolved by the latest ``delivered_at``."""
+    keys = [*by, "symbol", "trade_date"]
     version = F.max(F.struct("delivered_at", *BAR_FIELDS)).alias("v")
     return (complete_bars(rows)
-            .groupBy("symbol", "trade_date").agg(version)
-            .select("symbol", "trade_date", *[F.col(f"v.{f}").alias(f) for f in BAR_FIELDS]))
+            .groupBy(*keys).agg(version)
+            .select(*keys, *[F.col(f"v.{f}").alias(f) for f in BAR_FIELDS]))
 
 
 def latest_bars(bars: DataFrame, n: int = 2, by: str = "symbol", order: str = "trade_date") -> DataFrame:

@@ -141,3 +141,42 @@ def approx_quantile_bounds(df: DataFrame, column: str = "ret_adj", lower: float
         F.count(F.lit(1)).alias("n"))
     return agg.select(F.col("q")[0].alias("lower_bound"), F.col("q")[1].alias("upper_bound"),
                       F.col("n").cast("bigint").alias("n"))
+
+
+def grouped_quantile_bounds(df: DataFrame, by, column: str = "ret_adj", lower: float = 0.01,
+                            upper: float = 0.99, max_group_rows: int = MAX_BRACKET_ROWS) -> DataFrame:
+    """Exact interpolated bounds per group, as a DataFrame (by..., lower_bound, upper_bound).
+
+    Groups with at most ``max_group_rows`` values are sorted in one task each and
+    read off in a single pass; larger groups go through :func:`exact_quantiles`.
+    The number of groups must be small (one row per group reaches the driver).
+    """
+    by = list(by)
+    x = F.col(column).cast("double")
+    values = df.where(x.isNotNull()).select(*by, x.alias("x"))
+    sizes = values.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
+    large = [r for r in sizes.collect() if r["n"] > max_group_rows]
+    small = sizes.where(F.col("n") <= max_group_rows)
+
+    def at(p):
+        h = F.lit(p) * (F.col("n") - 1)
+        k = F.floor(h)
+        lo = F.element_at("s", (k + 1).cast("int"))
+        hi = F.element_at("s", F.least(k + 2, F.col("n")).cast("int"))
+        return lo + (h - k) * (hi - lo)
+
+    exact = (values.join(small.select(*by), by, "left_semi")
+             .groupBy(*by).agg(F.sort_array(F.collect_list("x")).alias("s"), F.count(F.lit(1)).alias("n"))
+             .select(*by, at(lower).alias("lower_bound"), at(upper).alias("upper_bound")))
+    if not large:
+        return exact
+    rows = []
+    for r in large:
+        cond = None
+        for b in by:
+            c = F.col(b) == F.lit(r[b])
+            cond = c if cond is None else cond & c
+        (lo, hi), _ = exact_quantiles(values.where(cond), "x", [lower, upper])
+        rows.append(tuple(r[b] for b in by) + (lo, hi))
+    schema = exact.schema
+    return exact.unionByName(df.sparkSession.createDataFrame(rows, schema))

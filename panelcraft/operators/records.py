@@ -39,7 +39,13 @@ def symbol_map(feed: DataFrame, securities: DataFrame) -> DataFrame:
 
 def to_raw_records(df: DataFrame, security_type: str = ORDINARY) -> DataFrame:
     """Project the seven raw-panel columns, with a constant security type."""
+    return to_raw_records_with(df, (), security_type)
+
+
+def to_raw_records_with(df: DataFrame, keep=(), security_type: str = ORDINARY) -> DataFrame:
+    """The seven raw-panel columns after the ``keep`` columns."""
     return df.select(
+        *keep,
         F.col("trade_date").cast("date").alias("trade_date"),
         F.col("ticker").cast("string").alias("ticker"),
         F.lit(security_type).alias("security_type"),
@@ -50,13 +56,14 @@ def to_raw_records(df: DataFrame, security_type: str = ORDINARY) -> DataFrame:
     )
 
 
-def latest_deltas(bars: DataFrame) -> DataFrame:
-    """Per symbol, its latest bar L with returns against the bar before it P.
+def latest_deltas(bars: DataFrame, by=()) -> DataFrame:
+    """Per symbol (within ``by``), its latest bar L with returns against the bar
+    before it P.
 
     ``bars`` holds one complete bar per (symbol, trade_date).  Symbols with a
     single bar give no row.
     """
-    w = Window.partitionBy("symbol").orderBy(F.col("trade_date").desc())
+    w = Window.partitionBy(*by, "symbol").orderBy(F.col("trade_date").desc())
     return (bars
             .withColumn("_rn", F.row_number().over(w))
             .withColumn("_prev_date", F.lead("trade_date").over(w))
@@ -77,14 +84,17 @@ def history_records(bars: DataFrame) -> DataFrame:
             .drop("_rn"))
 
 
-def records_from_bars(bars: DataFrame, securities: DataFrame, latest_only: bool = True) -> DataFrame:
+def records_from_bars(bars: DataFrame, securities: DataFrame, latest_only: bool = True, by=()) -> DataFrame:
     """Raw records keyed by ISIN from one-per-month complete bars.
 
     ``latest_only`` gives one record per symbol (its newest bar, the monthly
     delta); otherwise every bar after the symbol's first becomes a record.
+    With ``by`` (latest only) each group, e.g. each delivery, gets its own
+    records, and the ``by`` columns are kept in front.
     """
-    rows = latest_deltas(bars) if latest_only else history_records(bars)
-    return to_raw_records(map_identifiers(rows, securities))
+    rows = latest_deltas(bars, by) if latest_only else history_records(bars)
+    mapped = map_identifiers(rows, securities)
+    return to_raw_records_with(mapped, by)
 
 
 def short_history(bars: DataFrame, min_bars: int = 2) -> DataFrame:
