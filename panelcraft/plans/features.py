@@ -90,6 +90,32 @@ def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
     return quality_report(read_table(spark, root, "market_raw"))
 
 
+def _bad_sql(c: str) -> str:
+    return f"({c} IS NULL OR NOT isfinite({c}))"
+
+
+RAW_QUALITY_REPORT_SQL = f"""
+WITH rows_ AS (
+  SELECT
+    sum(CASE WHEN ticker IS NULL OR trim(ticker) = '' THEN 1 ELSE 0 END) AS null_ticker,
+    sum(CASE WHEN close IS NULL OR {S.missing('close')} OR close <= 0 THEN 1 ELSE 0 END) AS nonpositive_close,
+    sum(CASE WHEN {_bad_sql('ret')} THEN 1 ELSE 0 END) AS bad_ret,
+    sum(CASE WHEN {_bad_sql('ret_adj')} THEN 1 ELSE 0 END) AS bad_ret_adj,
+    sum(CASE WHEN volume IS NULL THEN 1 ELSE 0 END) AS missing_volume,
+    sum(CASE WHEN volume < 0 THEN 1 ELSE 0 END) AS negative_volume,
+    sum(CASE WHEN volume = 0 THEN 1 ELSE 0 END) AS zero_volume,
+    sum(CASE WHEN day(trade_date) <> 1 THEN 1 ELSE 0 END) AS not_month_start,
+    sum(CASE WHEN security_type IS NULL THEN 1 ELSE 0 END) AS missing_security_type
+  FROM market_raw),
+copies AS (SELECT trade_date, ticker, count(*) AS n FROM market_raw
+           GROUP BY trade_date, ticker, security_type, close, volume, ret, ret_adj),
+keys AS (SELECT count(*) AS versions, sum(n) AS n, sum(n - 1) AS repeats FROM copies GROUP BY trade_date, ticker),
+groups_ AS (SELECT coalesce(sum(repeats), 0) AS repeated_row,
+                   coalesce(sum(CASE WHEN versions > 1 THEN n END), 0) AS conflicting_key FROM keys)
+SELECT check_name, CAST(offending_rows AS BIGINT) AS offending_rows FROM (
+  UNPIVOT (SELECT * FROM rows_, groups_) ON COLUMNS(*) INTO NAME check_name VALUE offending_rows)"""
+
+
 def panel_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Months missing inside each ticker's stored history."""
     return gaps(_clean(spark, root))
