@@ -1,0 +1,22 @@
+"""Each query with a reference SQL statement returns the same rows as DuckDB."""
+
+import os
+
+import pytest
+
+from panelcraft.plans import bars, features, signals, standins
+from tests.oracle import assert_same
+
+MODULES = [features, bars, standins, signals]
+CASES = [(m, name.lower()[: -len("_SQL")]) for m in MODULES for name in dir(m)
+         if name.endswith("_SQL") and hasattr(m, name.lower()[: -len("_SQL")])]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("module,query", CASES, ids=[q for _, q in CASES])
+def test_query_matches_reference_sql(spark, data_dir, folder, module, query):
+    root = os.path.join(data_dir, folder)
+    if not os.path.isdir(root):
+        pytest.skip(f"{root} is missing")
+    df = getattr(module, query)(spark, root)
+    assert_same(df, root, getattr(module, query.upper() + "_SQL"))
