@@ -19,69 +19,68 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 MAX_BRACKET_ROWS = 1_000_000
+DIRECT_ROWS = 50_000
 
 
-def _order_statistics(values: DataFrame, n: int, ranks: list[int], max_rows: int,
-                      accuracy: int) -> dict[int, float]:
-    """Exact 0-based order statistics of column ``x`` (non-null) in ``values``."""
+def _direct(values: DataFrame, ranks) -> dict:
+    """Sort every value in one task (callers bound the count) and read the ranks."""
+    row = values.agg(F.sort_array(F.collect_list("x")).alias("s")).select(
+        *[F.element_at("s", r + 1).alias(f"r{r}") for r in ranks]).first()
+    return {r: row[f"r{r}"] for r in ranks}
+
+
+def _count_in(values: DataFrame, brackets) -> dict:
+    """Per rank: values below its bracket and values inside it, in one pass."""
+    x = F.col("x")
+    row = values.agg(*[
+        c for r, (a, b) in brackets.items() for c in (
+            F.sum(F.when(x < a, 1).otherwise(0)).alias(f"b{r}"),
+            F.sum(F.when((x >= a) & (x <= b), 1).otherwise(0)).alias(f"i{r}"))
+    ]).first()
+    return {r: (row[f"b{r}"] or 0, row[f"i{r}"] or 0) for r in brackets}
+
+
+def _halve(values: DataFrame, r: int, a: float, b: float):
+    """Keep the half of [a, b] (split by value) that holds rank ``r``."""
+    mid = a + (b - a) / 2.0
+    upto = values.agg(F.sum(F.when(F.col("x") <= mid, 1).otherwise(0))).first()[0] or 0
+    return (a, mid) if r < upto else (math.nextafter(mid, math.inf), b)
+
+
+def _bracketed(values: DataFrame, brackets: dict, max_rows: int, accuracy: int) -> dict:
+    """Exact order statistics from value brackets meant to hold each rank.
+
+    A bracket that holds its rank and at most ``max_rows`` values is sorted in
+    one task.  A larger one is narrowed with a sketch of its own values; when a
+    sketch misses its rank or stops shrinking (heavy ties), the bracket is
+    halved by value instead, so every round shrinks it.
+    """
     x = F.col("x")
-    if n <= max_rows:
-        row = values.agg(F.sort_array(F.collect_list("x")).alias("s")).select(
-            *[F.element_at("s", r + 1).alias(f"r{r}") for r in ranks]).first()
-        return {r: row[f"r{r}"] for r in ranks}
-
-    out: dict[int, float] = {}
-    # active problems: rank -> (lower value, upper value, values below lower, size)
-    active = {r: (None, None, 0, n) for r in ranks}
+    out: dict = {}
+    active = dict(brackets)
     while active:
-        margin = 2.0 / accuracy
-        sketches = []
-        for r, (lo, hi, below, size) in active.items():
-            inside = x if lo is None else F.when((x >= lo) & (x <= hi), x)
-            local = (r - below) / max(size - 1, 1)
-            qs = [max(0.0, local - margin), min(1.0, local + margin)]
-            sketches.append(F.percentile_approx(inside, qs, accuracy).alias(f"q{r}"))
-        approx = values.agg(*sketches).first()
-        brackets = {r: (approx[f"q{r}"][0], approx[f"q{r}"][1]) for r in active}
-        counts = values.agg(*[
-            c for r, (a, b) in brackets.items() for c in (
-                F.sum(F.when(x < a, 1).otherwise(0)).alias(f"b{r}"),
-                F.sum(F.when((x >= a) & (x <= b), 1).otherwise(0)).alias(f"i{r}"))
-        ]).first()
-        small, nxt = {}, {}
-        for r, (a, b) in brackets.items():
-            below, inside_n = counts[f"b{r}"], counts[f"i{r}"]
-            lo, hi, _, size = active[r]
-            if not (below <= r < below + inside_n):
-                # the sketch missed: fall back to the previous bracket, split in value
-                a, b = (lo, hi) if lo is not None else (None, None)
-                if a is None:
-                    ab = values.agg(F.min("x"), F.max("x")).first()
-                    a, b = ab[0], ab[1]
-                mid = a + (b - a) / 2.0
-                c = values.agg(F.sum(F.when(x < a, 1).otherwise(0)),
-                               F.sum(F.when((x >= a) & (x <= mid), 1).otherwise(0))).first()
-                if r < c[0] + c[1]:
-                    nxt[r] = (a, mid, c[0], c[1])
-                else:
-                    nxt[r] = (math.nextafter(mid, math.inf), b, c[0] + c[1], None)
-                continue
-            if a == b:
+        counts = _count_in(values, active)
+        small, nxt, sketches = {}, {}, []
+        for r, (a, b) in active.items():
+            below, inside = counts[r]
+            if not (below <= r < below + inside):
+                lo, hi = values.agg(F.min("x"), F.max("x")).first()
+                nxt[r] = _halve(values, r, lo, hi) if (a, b) == (lo, hi) else (lo, hi)
+            elif a == b:
                 out[r] = a
-            elif inside_n <= max_rows:
+            elif inside <= max_rows:
                 small[r] = (a, b, below)
-            elif inside_n >= size:
-                mid = a + (b - a) / 2.0
-                c = values.agg(F.sum(F.when((x >= a) & (x <= mid), 1).otherwise(0))).first()[0]
-                nxt[r] = (a, mid, below, c) if r < below + c else (
-                    math.nextafter(mid, math.inf), b, below + c, inside_n - c)
             else:
-                nxt[r] = (a, b, below, inside_n)
+                local = (r - below) / max(inside - 1, 1)
+                margin = 2.0 / accuracy
+                qs = [max(0.0, local - margin), min(1.0, local + margin)]
+                sketches.append((r, a, b, F.percentile_approx(F.when((x >= a) & (x <= b), x), qs, accuracy)))
         if small:
             picks = values.agg(*[
                 F.sort_array(F.collect_list(F.when((x >= a) & (x <= b), x))).alias(f"s{r}")
@@ -89,29 +88,50 @@ def _order_statistics(values: DataFrame, n: int, ranks: list[int], max_rows: int
             ]).select(*[F.element_at(f"s{r}", r - below + 1).alias(f"v{r}")
                         for r, (_, _, below) in small.items()]).first()
             out.update({r: picks[f"v{r}"] for r in small})
-        for r, (a, b, below, size) in list(nxt.items()):
-            if size is None:
-                size = values.agg(F.sum(F.when((x >= a) & (x <= b), 1).otherwise(0))).first()[0]
-                nxt[r] = (a, b, below, size)
+        if sketches:
+            row = values.agg(*[q.alias(f"q{r}") for r, _, _, q in sketches]).first()
+            for r, a, b, _ in sketches:
+                qa, qb = row[f"q{r}"]
+                nxt[r] = _halve(values, r, a, b) if (qa, qb) == (a, b) else (qa, qb)
         active = nxt
     return out
 
 
 def exact_quantiles(df: DataFrame, column: str, probs, max_bracket_rows: int = MAX_BRACKET_ROWS,
-                    accuracy: int = DEFAULT_ACCURACY):
+                    accuracy: int = DEFAULT_ACCURACY, direct_rows: int = DIRECT_ROWS):
     """Linearly interpolated quantiles over all non-null values of ``column``.
 
     For p the value sits at position h = p (n - 1) of the ascending values
     x_0 .. x_{n-1}: x_floor(h) + (h - floor(h)) (x_floor(h)+1 - x_floor(h)).
     Returns ``(list_of_quantiles, n)``; quantiles are None when n = 0.
+
+    The single value column is persisted for the few passes and released
+    before returning.  Pass one computes n together with a sketch bracket per
+    quantile; up to ``direct_rows`` values are then sorted directly, more go
+    through the bracketed selection.
     """
-    values = df.select(F.col(column).cast("double").alias("x")).where(F.col("x").isNotNull())
-    n = values.count()
-    if n == 0:
-        return [None for _ in probs], 0
-    positions = [p * (n - 1) for p in probs]
-    ranks = sorted({r for h in positions for r in (math.floor(h), min(math.floor(h) + 1, n - 1))})
-    stats = _order_statistics(values, n, ranks, max_bracket_rows, accuracy)
+    values = (df.select(F.col(column).cast("double").alias("x"))
+              .where(F.col("x").isNotNull()).persist(StorageLevel.MEMORY_AND_DISK))
+    try:
+        margin = 2.0 / accuracy
+        qs = [q for p in probs for q in (max(0.0, p - margin), min(1.0, p + margin))]
+        first = values.agg(F.count(F.lit(1)).alias("n"),
+                           F.percentile_approx("x", qs, accuracy).alias("q")).first()
+        n = first["n"]
+        if n == 0:
+            return [None for _ in probs], 0
+        positions = [p * (n - 1) for p in probs]
+        wanted = {}
+        for i, h in enumerate(positions):
+            bracket = (first["q"][2 * i], first["q"][2 * i + 1])
+            for r in (math.floor(h), min(math.floor(h) + 1, n - 1)):
+                wanted[r] = bracket
+        if n <= min(direct_rows, max_bracket_rows):
+            stats = _direct(values, sorted(wanted))
+        else:
+            stats = _bracketed(values, wanted, max_bracket_rows, accuracy)
+    finally:
+        values.unpersist()
     result = []
     for h in positions:
         k = math.floor(h)

@@ -38,9 +38,15 @@ def winsorized_panel(panel: DataFrame, bounds=None):
 
 
 def feature_frame(panel: DataFrame, bounds=None, by=("ticker",)) -> DataFrame:
-    """Every clean-panel row with raw features, targets and z-scores (no row dropped)."""
+    """Every clean-panel row with raw features, targets and z-scores (no row dropped).
+
+    The windowed frame is checkpointed before the z-scores: both the per-date
+    statistics and the rows they are joined back to then read it, instead of
+    recomputing the panel and its windows twice, and the lineage back to the
+    raw scan is cut.
+    """
     win, _ = winsorized_panel(panel, bounds)
-    return cross_sectional_zscore(series_features(win, by=by))
+    return cross_sectional_zscore(series_features(win, by=by).checkpoint())
 
 
 def select_model_rows(frame: DataFrame, keep_unlabeled: bool = False) -> DataFrame:

@@ -10,6 +10,7 @@ instead of recomputing windows and quantiles.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,13 +72,16 @@ def score_with_models(train: DataFrame, score: DataFrame, models=ALL_MODELS) ->
         spark = train.sparkSession
         n = ridge.training_rows if ridge else train.count()
         layout = stable_training_layout(train, _layout_partitions(spark, n)).persist()
+        fits = {"forest": fit_forest, "boosted": fit_boosted}
         try:
-            if "forest" in trees:
-                out = predict_with(fit_forest(layout), out, PREDICTION["forest"])
-            if "boosted" in trees:
-                out = predict_with(fit_boosted(layout), out, PREDICTION["boosted"])
+            # The two fits are independent Spark jobs; running them side by side
+            # keeps the cluster busy while each waits on its own iterations.
+            with ThreadPoolExecutor(max_workers=len(trees)) as pool:
+                models_ = dict(zip(trees, pool.map(lambda m: fits[m](layout), trees)))
         finally:
             layout.unpersist()
+        for m in trees:
+            out = predict_with(models_[m], out, PREDICTION[m])
     return out
 
 

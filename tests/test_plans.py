@@ -2,6 +2,8 @@
 
 import os
 
+from panelcraft.operators.features import series_features, winsorize
+from panelcraft.operators.quality import clean_raw_panel
 from panelcraft.plans.features import build_features
 from panelcraft.operators.bars import complete_bars
 from panelcraft.sources.tables import read_table
@@ -12,10 +14,15 @@ def plan_text(df):
 
 
 def test_feature_plan_stays_in_the_jvm(spark, data_dir):
-    feats = build_features(read_table(spark, os.path.join(data_dir, "sf0.001"), "market_raw"))
-    plan = plan_text(feats)
-    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert "Window [" in plan and "CartesianProduct" not in plan and "NestedLoop" not in plan
+    raw = read_table(spark, os.path.join(data_dir, "sf0.001"), "market_raw")
+    windows = series_features(winsorize(clean_raw_panel(raw), -0.5, 0.5))
+    feats = build_features(raw)
+    for plan in (plan_text(windows), plan_text(feats)):
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "CartesianProduct" not in plan and "NestedLoop" not in plan
+    window_plan = plan_text(windows)
+    assert window_plan.count("Window [") == 1 and "partitionBy" not in window_plan
+    assert "hashpartitioning(ticker" in window_plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, data_dir):

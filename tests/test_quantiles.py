@@ -17,7 +17,8 @@ def test_bracketed_selection_matches_numpy(spark, max_rows):
     rng = np.random.default_rng(3)
     values = [float(v) for v in rng.standard_t(3, size=2000)] + [0.0] * 700 + [None] * 10
     probs = [0.0, 0.01, 0.5, 0.99, 1.0]
-    got, n = exact_quantiles(frame(spark, values), "x", probs, max_bracket_rows=max_rows, accuracy=100)
+    got, n = exact_quantiles(frame(spark, values), "x", probs, max_bracket_rows=max_rows, accuracy=100,
+                             direct_rows=min(max_rows, 1000))
     finite = np.array([v for v in values if v is not None])
     assert n == len(finite)
     assert got == pytest.approx(list(np.quantile(finite, probs)), rel=0, abs=1e-12)
@@ -32,7 +33,8 @@ def test_empty_and_single(spark):
 @given(st.lists(st.integers(-20, 20), min_size=1, max_size=60))
 def test_ties_and_small_inputs(spark, ints):
     values = [float(v) for v in ints]
-    got, _ = exact_quantiles(frame(spark, values), "x", [0.01, 0.99], max_bracket_rows=4, accuracy=50)
+    got, _ = exact_quantiles(frame(spark, values), "x", [0.01, 0.99], max_bracket_rows=4, accuracy=50,
+                             direct_rows=2)
     assert got == pytest.approx(list(np.quantile(values, [0.01, 0.99])), abs=1e-12)
 
 
