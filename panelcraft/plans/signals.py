@@ -12,7 +12,7 @@ from __future__ import annotations
 import math
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from panelcraft.operators.models import (
@@ -23,7 +23,7 @@ from panelcraft.operators.models import (
     predict_with,
     stable_training_layout,
 )
-from panelcraft.operators.quality import audit_signals
+from panelcraft.operators.quality import audit_signals, clean_raw_panel
 from panelcraft.operators.ranking import label_signals, rank_desc, top_rows
 from panelcraft.plans.features import (
     build_features,
@@ -32,6 +32,7 @@ from panelcraft.plans.features import (
     scoring_rows,
     training_rows,
 )
+from panelcraft.plans.sql import clean_ctes
 from panelcraft.plans.standins import supplier_raw_panel
 from panelcraft.schemas import MODEL_FEATURES, SIGNALS
 from panelcraft.sources.tables import read_table
@@ -192,3 +193,49 @@ SELECT DISTINCT trade_date, ticker, reason FROM (
   UNION ALL SELECT trade_date, ticker, 'label_mismatch' FROM r
     WHERE signal <> CASE WHEN rank_order <= 10 THEN 'BUY' ELSE 'HOLD' END
   UNION ALL SELECT trade_date, ticker, 'duplicate_key' FROM r WHERE copies > 1)"""
+
+
+def realized_outcomes(published: DataFrame, panel: DataFrame) -> DataFrame:
+    """Each published signal with the realized adjusted return of the ticker's
+    next stored month (null when that month is not stored yet).
+
+    Copies of a published row count once.  The forward return comes from one
+    window over the clean panel, joined by key.
+    """
+    w = Window.partitionBy("ticker").orderBy("trade_date")
+    forward = panel.select("trade_date", "ticker", F.lead("ret_adj").over(w).alias("realized_return"))
+    return (published.dropDuplicates(["trade_date", "ticker"])
+            .join(forward, ["trade_date", "ticker"], "left")
+            .select("trade_date", "ticker", "signal", "rank_order", "predicted_return_z", "realized_return"))
+
+
+def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """How each published signal turned out: the next stored month's adjusted return."""
+    panel = clean_raw_panel(read_table(spark, root, "market_raw"))
+    return realized_outcomes(read_table(spark, root, "published_signals"), panel)
+
+
+def signal_hit_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Per month and label: signals, how many have an outcome, mean realized return
+    and the share of positive outcomes."""
+    out = signal_outcomes(spark, root)
+    r = F.col("realized_return")
+    return out.groupBy("trade_date", "signal").agg(
+        F.count(F.lit(1)).alias("signals"),
+        F.count(r).alias("with_outcome"),
+        F.avg(r).alias("mean_realized_return"),
+        (F.sum(F.when(r > 0, 1).otherwise(0)) / F.count(r)).alias("positive_share"))
+
+
+_OUTCOMES_CTES = f"""WITH {clean_ctes()},
+fwd AS (SELECT trade_date, ticker, lead(ret_adj) OVER (PARTITION BY ticker ORDER BY trade_date) AS realized_return
+        FROM clean),
+pub AS (SELECT DISTINCT * FROM published_signals),
+outcomes AS (SELECT p.trade_date, p.ticker, p.signal, p.rank_order, p.predicted_return_z, f.realized_return
+             FROM pub p LEFT JOIN fwd f ON f.trade_date = p.trade_date AND f.ticker = p.ticker)"""
+SIGNAL_OUTCOMES_SQL = _OUTCOMES_CTES + " SELECT * FROM outcomes"
+SIGNAL_HIT_RATES_SQL = _OUTCOMES_CTES + """
+SELECT trade_date, signal, count(*) AS signals, count(realized_return) AS with_outcome,
+       avg(realized_return) AS mean_realized_return,
+       sum(CASE WHEN realized_return > 0 THEN 1 ELSE 0 END) / count(realized_return) AS positive_share
+FROM outcomes GROUP BY trade_date, signal"""
