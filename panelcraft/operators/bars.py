@@ -7,6 +7,8 @@ fields go missing.  These operators reduce that to one bar per symbol and month.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -49,6 +51,24 @@ def _ohlc(price: str, order: list[str]) -> list[Column]:
     ]
 
 
+_EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
+_ID_SPAN = F.lit(str(2 ** 64)).cast("decimal(38,0)")
+_ID_OFFSET = F.lit(str(2 ** 63)).cast("decimal(38,0)")
+
+
+def time_id_key(ts: str, tie: str) -> Column:
+    """An exact, order-preserving number for (ts, tie), with ``tie`` a bigint.
+
+    Microseconds since the epoch scaled by 2^64, plus the tie shifted to be
+    non-negative: comparing keys compares ts first and tie second.  As a
+    DECIMAL(38,0) it is a fixed-width aggregation buffer, so ``min_by`` /
+    ``max_by`` over it plan as a hash aggregate, where a struct ordering would
+    force a sort of every input row.
+    """
+    micros = F.timestamp_diff("MICROSECOND", _EPOCH, F.col(ts).cast("timestamp_ntz"))
+    return micros.cast("decimal(38,0)") * _ID_SPAN + (F.col(tie).cast("decimal(38,0)") + _ID_OFFSET)
+
+
 def resample_prints(
     prints: DataFrame,
     unit: str = "month",
@@ -60,21 +80,26 @@ def resample_prints(
 ) -> DataFrame:
     """One OHLCV bar per symbol and calendar period from intraday trade prints.
 
-    Copies of a trade (same ``trade_id``) count once and prints without a price
-    are ignored.  open/close are the prices of the first/last trade by
-    (ts, trade_id); every sale condition counts; arrival time plays no part.
+    Copies of a trade (same ``trade_id``, identical rows) count once and prints
+    without a price are ignored.  open/close are the prices of the first/last
+    trade by (ts, trade_id); every sale condition counts; arrival time plays
+    no part.
 
-    Plan: the copies are removed with a shuffle on ``trade_id``, which spreads a
-    hot symbol evenly; the bar aggregate then combines map-side, so a symbol that
-    holds a large share of all prints is reduced to one partial row per task
-    before the second (small) shuffle.
+    Plan: two hash aggregates.  Removing copies shuffles on the whole print,
+    which spreads a hot symbol evenly; the bar aggregate then combines
+    map-side, so a symbol holding a large share of all prints is reduced to one
+    partial row per task before the second, small, shuffle.
     """
     trades = (prints.where(F.col(price).isNotNull())
               .select(symbol, ts, price, size, trade_id)
-              .dropDuplicates([trade_id]))
+              .distinct()
+              .withColumn("_key", time_id_key(ts, trade_id)))
     return (trades
             .groupBy(F.col(symbol).alias("symbol"), period_start(F.col(ts), unit).alias("trade_date"))
-            .agg(*_ohlc(price, [ts, trade_id]),
+            .agg(F.min_by(price, "_key").alias("open"),
+                 F.max(price).alias("high"),
+                 F.min(price).alias("low"),
+                 F.max_by(price, "_key").alias("close"),
                  F.sum(size).cast("bigint").alias("volume"),
                  F.count(F.lit(1)).alias("trade_count")))
 
