@@ -51,9 +51,7 @@ def _ohlc(price: str, order: list[str]) -> list[Column]:
     ]
 
 
-_EPOCH = F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")
-_ID_SPAN = F.lit(str(2 ** 64)).cast("decimal(38,0)")
-_ID_OFFSET = F.lit(str(2 ** 63)).cast("decimal(38,0)")
+_EPOCH = dt.datetime(1970, 1, 1)
 
 
 def time_id_key(ts: str, tie: str) -> Column:
@@ -65,8 +63,11 @@ def time_id_key(ts: str, tie: str) -> Column:
     ``max_by`` over it plan as a hash aggregate, where a struct ordering would
     force a sort of every input row.
     """
-    micros = F.timestamp_diff("MICROSECOND", _EPOCH, F.col(ts).cast("timestamp_ntz"))
-    return micros.cast("decimal(38,0)") * _ID_SPAN + (F.col(tie).cast("decimal(38,0)") + _ID_OFFSET)
+    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    span = F.lit(str(2 ** 64)).cast("decimal(38,0)")
+    offset = F.lit(str(2 ** 63)).cast("decimal(38,0)")
+    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz"))
+    return micros.cast("decimal(38,0)") * span + (F.col(tie).cast("decimal(38,0)") + offset)
 
 
 def resample_prints(
