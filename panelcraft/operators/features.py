@@ -87,16 +87,32 @@ def series_features(df: DataFrame, by=("ticker",), order="trade_date") -> DataFr
     return size_liquidity(out)
 
 
-def cross_sectional_zscore(df: DataFrame, columns=ZSCORED, by=("trade_date",)) -> DataFrame:
+MAX_BROADCAST_ROWS = 100_000
+
+
+def broadcast_if_small(small: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """Materialize a small derived frame and mark it for broadcast after checking its size.
+
+    The frame is checkpointed (so it is computed once and its row count is
+    exact), then hinted for broadcast only when it has at most ``max_rows``
+    rows; otherwise it is returned as is and joined with a shuffle.
+    """
+    small = small.checkpoint()
+    return F.broadcast(small) if small.count() <= max_rows else small
+
+
+def cross_sectional_zscore(df: DataFrame, columns=ZSCORED, by=("trade_date",),
+                           max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``<col>_z`` = (x - mean) / sample deviation over the non-null x of the date.
 
     Null when x is null, when the date has fewer than two values, or when the
     deviation is zero.  No row is dropped.
 
     Plan: the per-date statistics are one aggregate (map-side combined) with one
-    row per date, joined back by broadcast.  Its size is bounded by the number
-    of distinct dates, not by the number of tickers, so a wide cross-section is
-    never gathered into a single task the way a window by date would.
+    row per date, joined back by broadcast once their row count is checked.
+    Their size is the number of distinct dates, not of tickers, so a wide
+    cross-section is never gathered into a single task the way a window by
+    date would.
     """
     by = list(by)
     aggs = []
@@ -104,7 +120,7 @@ def cross_sectional_zscore(df: DataFrame, columns=ZSCORED, by=("trade_date",)) -
         aggs += [F.avg(c).alias(f"_m_{c}"), F.stddev_samp(c).alias(f"_s_{c}"),
                  F.count(c).alias(f"_n_{c}")]
     stats = df.groupBy(*by).agg(*aggs)
-    joined = df.join(F.broadcast(stats), by, "left")
+    joined = df.join(broadcast_if_small(stats, max_broadcast_rows), by, "left")
     zs = []
     for c in columns:
         m, s, n = F.col(f"_m_{c}"), F.col(f"_s_{c}"), F.col(f"_n_{c}")

@@ -57,7 +57,8 @@ def split_sets(features: DataFrame):
     return train, scoring_rows(features, latest), latest
 
 
-def _layout_partitions(spark: SparkSession, n: int) -> int:
+def layout_partitions(spark: SparkSession, n: int) -> int:
+    """Partitions for ``n`` training rows: about 50k rows each, at most the cluster's parallelism."""
     return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / 50_000)))
 
 
@@ -72,7 +73,7 @@ def score_with_models(train: DataFrame, score: DataFrame, models=ALL_MODELS) ->
     if trees:
         spark = train.sparkSession
         n = ridge.training_rows if ridge else train.count()
-        layout = stable_training_layout(train, _layout_partitions(spark, n)).persist()
+        layout = stable_training_layout(train, layout_partitions(spark, n)).persist()
         fits = {"forest": fit_forest, "boosted": fit_boosted}
         try:
             # The two fits are independent Spark jobs; running them side by side
