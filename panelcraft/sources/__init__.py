@@ -6,6 +6,7 @@ from panelcraft.sources.sinks import (
     append_newer,
     latest_value,
     merge_by_key,
+    newer_than,
     replace_table,
 )
 
@@ -14,6 +15,7 @@ __all__ = [
     "append_newer",
     "latest_value",
     "merge_by_key",
+    "newer_than",
     "read_location",
     "read_table",
     "replace_table",

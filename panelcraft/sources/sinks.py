@@ -20,6 +20,11 @@ def latest_value(df: DataFrame, column: str):
     return df.agg(F.max(column).alias("m")).first()["m"]
 
 
+def newer_than(df: DataFrame, mark, date_col: str = "trade_date") -> DataFrame:
+    """Rows dated strictly after ``mark``; every row when the mark is None."""
+    return df if mark is None else df.where(F.col(date_col) > F.lit(mark))
+
+
 def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
@@ -39,10 +44,7 @@ def append_newer(
     propagate.  Returns the appended rows.
     """
     mark = latest_value(read_location(spark, location, schema).select(date_col), date_col)
-    rows = _conform(batch, schema)
-    if mark is not None:
-        rows = rows.where(F.col(date_col) > F.lit(mark))
-    rows = rows.checkpoint()
+    rows = newer_than(_conform(batch, schema), mark, date_col).checkpoint()
     if not rows.isEmpty():
         rows.write.mode("append").parquet(location)
     return rows

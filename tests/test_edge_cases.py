@@ -187,3 +187,16 @@ def test_ridge_matches_numpy_on_features(spark):
     b = y.mean() - X.mean(0) @ w
     model = fit_ridge(train)
     assert np.allclose(model.weights, w, atol=1e-10) and math.isclose(model.intercept, b, abs_tol=1e-10)
+
+
+def test_newer_than_and_ordering(spark):
+    from panelcraft.operators.ranking import order_panel, order_signals
+    from panelcraft.sources.sinks import newer_than
+
+    df = spark.createDataFrame([(month(2), "b", 2), (month(1), "a", 1), (month(1), "b", 1)],
+                               "trade_date date, ticker string, rank_order int")
+    assert newer_than(df, None).count() == 3
+    assert [r["trade_date"] for r in newer_than(df, month(1)).collect()] == [month(2)]
+    assert [(r["ticker"], r["trade_date"]) for r in order_panel(df).collect()] == [
+        ("a", month(1)), ("b", month(1)), ("b", month(2))]
+    assert [r["ticker"] for r in order_signals(df).collect()] == ["a", "b", "b"]
