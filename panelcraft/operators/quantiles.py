@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_ACCURACY = 10_000
 MAX_BRACKET_ROWS = 1_000_000
-DIRECT_ROWS = 50_000
+DIRECT_ROWS = 250_000
 
 
 def _direct(values: DataFrame, ranks) -> dict:

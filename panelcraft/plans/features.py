@@ -327,3 +327,27 @@ TRAINING_SET_SQL = (S.feature_table_sql() + f"SELECT {_SET_COLS} FROM features W
                     f"(SELECT max(trade_date) FROM features) AND {_ALL_FEATS} AND target_z IS NOT NULL")
 SCORING_SET_SQL = (S.feature_table_sql() + f"SELECT {_SET_COLS} FROM features WHERE trade_date = "
                    f"(SELECT max(trade_date) FROM features) AND {_ALL_FEATS}")
+
+
+def drift_by_month(frame: DataFrame, columns=S.FEATURE_COLUMNS) -> DataFrame:
+    """Per month and raw feature: values present, mean and sample deviation.
+
+    A monitor for vendor or panel changes before z-scoring hides them: the
+    features are unpivoted to long form and aggregated in one grouped pass.
+    """
+    long = frame.unpivot(["trade_date"], list(columns), "feature", "value")
+    return long.groupBy("trade_date", "feature").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("stddev"))
+
+
+def feature_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly level and dispersion of each raw feature over the clean panel."""
+    return drift_by_month(feature_frame(_clean(spark, root)))
+
+
+_DRIFT_LONG = " UNION ALL ".join(
+    f"SELECT trade_date, '{c}' AS feature, {c} AS value FROM z" for c in S.FEATURE_COLUMNS)
+FEATURE_DRIFT_SQL = f"""{S.feature_ctes()},
+long AS ({_DRIFT_LONG})
+SELECT trade_date, feature, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS stddev
+FROM long GROUP BY trade_date, feature"""

@@ -1,4 +1,4 @@
-"""Reference SQL fragments (DuckDB dialect) that state what the feature jobs return.
+"""SQL restatements (DuckDB dialect) of what the feature jobs return.
 
 They are plain restatements of the definitions, used by the tests to check the
 Spark plans: cleaning, pooled interpolated quantiles, row-offset windows and

@@ -105,3 +105,23 @@ def test_jdbc_key_violation_fails_the_write(spark):
     panel = spark.createDataFrame([raw_row(FEB, "A"), raw_row(FEB, "A", 2.0)], RAW)
     with pytest.raises(Exception):
         sync_panel(spark, panel, "jdbc:derby:memory:violation;create=true", table="PANEL_DUP")
+
+
+@pytest.mark.parametrize("fmt", ["csv", "json"])
+def test_landed_bars_read_back_in_other_formats(spark, data_dir, workdir, fmt):
+    from panelcraft.sources.landing import read_landed_bars
+
+    feed = read_table(spark, os.path.join(data_dir, "sf0.001"), "bar_feed")
+    path = os.path.join(workdir, fmt)
+    writer = feed.write.mode("overwrite")
+    if fmt == "csv":
+        writer.option("header", "true").option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS").csv(path)
+    else:
+        writer.option("timestampNTZFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").json(path)
+    back = read_landed_bars(spark, path, fmt)
+    assert back.schema == feed.schema
+    def rendered(rows):
+        # NaN never equals itself, so rows are compared by their text.
+        return sorted(tuple(str(v) for v in r) for r in rows)
+
+    assert rendered(back.collect()) == rendered(feed.collect())

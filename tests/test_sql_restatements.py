@@ -1,4 +1,4 @@
-"""Each query with a reference SQL statement returns the same rows as DuckDB."""
+"""Each query with a SQL restatement returns the same rows as that SQL on DuckDB."""
 
 import os
 
@@ -14,7 +14,7 @@ CASES = [(m, name.lower()[: -len("_SQL")]) for m in MODULES for name in dir(m)
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("module,query", CASES, ids=[q for _, q in CASES])
-def test_query_matches_reference_sql(spark, data_dir, folder, module, query):
+def test_query_matches_its_sql(spark, data_dir, folder, module, query):
     root = os.path.join(data_dir, folder)
     if not os.path.isdir(root):
         pytest.skip(f"{root} is missing")
