@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from panelcraft.operators import bars as B
@@ -10,6 +12,8 @@ from panelcraft.plans.sql import missing, present
 from panelcraft.schemas import BAR_FIELDS
 from panelcraft.sources.tables import read_table
 
+log = logging.getLogger(__name__)
+
 _FIELDS = ", ".join(BAR_FIELDS)
 _COMPLETE = " AND ".join([present(c) for c in BAR_FIELDS if c != "volume"] + ["volume IS NOT NULL"])
 
@@ -80,8 +84,13 @@ UNPIVOT_VENDOR_FRAME_SQL = f"WITH {_UNPIVOT_CTE} SELECT * FROM u"
 
 
 def wide_frame_delta(spark: SparkSession, root: str) -> DataFrame:
-    """Each symbol's latest complete bar in the wide download, with both returns."""
+    """Each symbol's latest complete bar in the wide download, with both returns.
+
+    Symbols skipped for having fewer than two complete bars are logged.
+    """
     bars = B.complete_bars(B.unpivot_wide_bars(_wide(spark, root)))
+    for row in R.short_history(bars).collect():
+        log.warning("wide frame: skipped %s (%s, %d complete bars)", row["symbol"], row["reason"], row["bars"])
     return R.records_from_bars(bars, read_table(spark, root, "securities"))
 
 
@@ -178,8 +187,16 @@ SELECT symbol, CAST(recency AS INTEGER) AS recency, trade_date, {_FIELDS} FROM r
 
 
 def monthly_delta(spark: SparkSession, root: str) -> DataFrame:
-    """One raw record per symbol from the newest delivery, keyed by ISIN."""
-    return R.records_from_bars(_newest_bars(spark, root), read_table(spark, root, "securities"))
+    """One raw record per symbol from the newest delivery, keyed by ISIN.
+
+    The universe symbols the delivery cannot turn into a record are counted
+    per reason and logged (see :func:`rejected_symbols` for the rows).
+    """
+    securities = read_table(spark, root, "securities")
+    rejected = R.rejected_symbols(B.newest_delivery(_feed(spark, root)), securities)
+    for row in rejected.groupBy("reason").count().collect():
+        log.warning("newest delivery: %d symbols rejected (%s)", row["count"], row["reason"])
+    return R.records_from_bars(_newest_bars(spark, root), securities)
 
 
 MONTHLY_DELTA_SQL = _delta_sql(f"WITH {_NEWEST_CTE}")

@@ -9,6 +9,7 @@ moves past features on every run; ``bounds=`` freezes them instead.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from panelcraft.operators.features import cross_sectional_zscore, series_features, winsorize
 from panelcraft.operators.quality import (
     clean_raw_panel as clean_panel,
+    conflicting_keys,
     key_violations,
     panel_gaps as gaps,
     quality_report,
@@ -23,8 +25,10 @@ from panelcraft.operators.quality import (
 from panelcraft.operators.quantiles import approx_quantile_bounds, quantile_bounds
 from panelcraft.operators.ranking import label_signals, rank_desc
 from panelcraft.plans import sql as S
-from panelcraft.schemas import FEATURES, LABEL, MODEL_FEATURES
-from panelcraft.sources.tables import read_table
+from panelcraft.schemas import FEATURES, LABEL, MODEL_FEATURES, RAW
+from panelcraft.sources.tables import read_table, table_path, validate_schema
+
+log = logging.getLogger(__name__)
 
 FEATURE_COLUMNS = [f.name for f in FEATURES.fields]
 
@@ -69,8 +73,13 @@ def _clean(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------- entry points
 
 def clean_raw_panel(spark: SparkSession, root: str) -> DataFrame:
-    """The stored raw panel with one unambiguous row per (trade_date, ticker)."""
-    return _clean(spark, root)
+    """The stored raw panel with one unambiguous row per (trade_date, ticker).
+
+    The keys dropped because their copies disagree are counted and logged.
+    """
+    raw = read_table(spark, root, "market_raw")
+    log.info("clean_raw_panel: %d conflicting keys dropped", conflicting_keys(raw).count())
+    return clean_panel(raw)
 
 
 CLEAN_RAW_PANEL_SQL = f"WITH {S.clean_ctes()} SELECT * FROM clean"
@@ -92,7 +101,9 @@ HAVING count(*) > 1 OR trade_date IS NULL OR ticker IS NULL
 
 
 def raw_quality_report(spark: SparkSession, root: str) -> DataFrame:
-    """How many stored raw rows break each named check."""
+    """How many stored raw rows break each named check, after validating the
+    stored schema against the declared one."""
+    validate_schema(spark, table_path(root, "market_raw"), RAW)
     return quality_report(read_table(spark, root, "market_raw"))
 
 

@@ -29,6 +29,24 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
+class SchemaMismatch(ValueError):
+    """A stored table's columns or types differ from its declared schema."""
+
+
+def validate_schema(spark: SparkSession, location: str, schema: StructType) -> None:
+    """Compare the stored file schema with the declared one (metadata only).
+
+    Every declared column must exist with the declared type; a missing column or
+    a changed type raises :class:`SchemaMismatch` before any job uses the data.
+    """
+    stored = {f.name: f.dataType for f in spark.read.parquet(location).schema.fields}
+    problems = [f"{f.name}: missing" if f.name not in stored else
+                f"{f.name}: {stored[f.name].simpleString()} instead of {f.dataType.simpleString()}"
+                for f in schema.fields if stored.get(f.name) != f.dataType]
+    if problems:
+        raise SchemaMismatch(f"{location}: " + "; ".join(problems))
+
+
 def read_location(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read a Parquet table with ``schema``; a missing location reads as empty.
 

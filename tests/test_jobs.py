@@ -125,3 +125,14 @@ def test_landed_bars_read_back_in_other_formats(spark, data_dir, workdir, fmt):
         return sorted(tuple(str(v) for v in r) for r in rows)
 
     assert rendered(back.collect()) == rendered(feed.collect())
+
+
+def test_schema_validation(spark, workdir):
+    from panelcraft.sources.tables import SchemaMismatch, validate_schema
+
+    good, bad = os.path.join(workdir, "good"), os.path.join(workdir, "bad")
+    spark.createDataFrame([raw_row(FEB, "A")], RAW).write.parquet(good)
+    validate_schema(spark, good, RAW)
+    spark.createDataFrame([(FEB, "A", "1")], "trade_date date, ticker string, close string").write.parquet(bad)
+    with pytest.raises(SchemaMismatch, match="close: string instead of double"):
+        validate_schema(spark, bad, RAW)
