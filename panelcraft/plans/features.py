@@ -23,7 +23,7 @@ from panelcraft.operators.quality import (
     quality_report,
 )
 from panelcraft.operators.quantiles import approx_quantile_bounds, quantile_bounds
-from panelcraft.operators.ranking import label_signals, rank_desc
+from panelcraft.operators.ranking import label_signals, rank_desc, rank_desc_split
 from panelcraft.plans import sql as S
 from panelcraft.schemas import FEATURES, LABEL, MODEL_FEATURES, RAW
 from panelcraft.sources.tables import read_table, table_path, validate_schema
@@ -269,11 +269,17 @@ FEATURE_BUILD_UNLABELED_SQL = S.feature_table_sql(keep_unlabeled=True) + "SELECT
 
 
 def momentum_ranks(features: DataFrame, latest_only: bool, top_n=10) -> DataFrame:
-    """Rank feature rows by mom_12m_z within each month, optionally the latest only."""
+    """Rank feature rows by mom_12m_z within each month, optionally the latest only.
+
+    Ranking the whole history uses the split rank, so one month holding a large
+    share of the rows is still ranked by many tasks; a single month is one
+    cross-section of the universe and ranks with a plain window.
+    """
     rows = features.where(F.col("mom_12m_z").isNotNull())
     if latest_only:
         rows = rows.where(F.col("trade_date") == features.select(F.max("trade_date")).scalar())
-    ranked = rank_desc(rows.select("trade_date", "ticker", "mom_12m_z"), "mom_12m_z")
+    picked = rows.select("trade_date", "ticker", "mom_12m_z")
+    ranked = rank_desc(picked, "mom_12m_z") if latest_only else rank_desc_split(picked, "mom_12m_z")
     return ranked if top_n is None else label_signals(ranked, top_n)
 
 

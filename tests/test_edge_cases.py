@@ -200,3 +200,20 @@ def test_newer_than_and_ordering(spark):
     assert [(r["ticker"], r["trade_date"]) for r in order_panel(df).collect()] == [
         ("a", month(1)), ("b", month(1)), ("b", month(2))]
     assert [r["ticker"] for r in order_signals(df).collect()] == ["a", "b", "b"]
+
+
+@pytest.mark.parametrize("buckets", [2, 7, 64])
+def test_split_rank_equals_rank(spark, buckets):
+    from panelcraft.operators.ranking import rank_desc_split
+
+    rng = np.random.default_rng(buckets)
+    rows = []
+    for d in range(3):
+        for i in range(400 if d == 0 else 30):
+            v = None if i % 97 == 0 else float(rng.integers(0, 50) if i % 2 else rng.normal())
+            rows.append((month(d), f"t{i}", v))
+    df = spark.createDataFrame(rows, "trade_date date, ticker string, score double")
+    plain = {(r["trade_date"], r["ticker"]): r["rank_order"] for r in rank_desc(df, "score").collect()}
+    split = {(r["trade_date"], r["ticker"]): r["rank_order"]
+             for r in rank_desc_split(df, "score", buckets=buckets).collect()}
+    assert split == plain
