@@ -136,3 +136,11 @@ def test_schema_validation(spark, workdir):
     spark.createDataFrame([(FEB, "A", "1")], "trade_date date, ticker string, close string").write.parquet(bad)
     with pytest.raises(SchemaMismatch, match="close: string instead of double"):
         validate_schema(spark, bad, RAW)
+
+
+def test_jdbc_latest_date_runs_in_the_database(spark):
+    from panelcraft.sources.jdbc import latest_date
+
+    url = "jdbc:derby:memory:mark;create=true"
+    sync_panel(spark, spark.createDataFrame([raw_row(FEB, "A"), raw_row(MAR, "B")], RAW), url, table="MARKS")
+    assert latest_date(spark, url, "MARKS") == MAR
