@@ -57,9 +57,11 @@ def split_sets(features: DataFrame):
     return train, scoring_rows(features, latest), latest
 
 
-def layout_partitions(spark: SparkSession, n: int) -> int:
-    """Partitions for ``n`` training rows: about 50k rows each, at most the cluster's parallelism."""
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / 50_000)))
+def layout_partitions(spark: SparkSession, n: int, rows_per_partition: int = 10_000) -> int:
+    """Partitions for ``n`` training rows: about ``rows_per_partition`` rows each, at
+    most the cluster's parallelism.  Tree fits aggregate split statistics per
+    partition, so spreading the rows shortens every round."""
+    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_partition)))
 
 
 def score_with_models(train: DataFrame, score: DataFrame, models=ALL_MODELS) -> DataFrame:
