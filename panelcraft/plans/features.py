@@ -62,8 +62,13 @@ def select_model_rows(frame: DataFrame, keep_unlabeled: bool = False) -> DataFra
 
 
 def build_features(raw: DataFrame, keep_unlabeled: bool = False, bounds=None) -> DataFrame:
-    """Raw panel as stored -> feature table (see ``select_model_rows``)."""
-    return select_model_rows(feature_frame(clean_panel(raw), bounds), keep_unlabeled)
+    """Raw panel as stored -> feature table (see ``select_model_rows``).
+
+    The clean panel is checkpointed first: the bounds passes and the window
+    pass then read it instead of deriving it again from its source, which for
+    the resampled panels means not scanning the prints or order lines twice.
+    """
+    return select_model_rows(feature_frame(clean_panel(raw).checkpoint(), bounds), keep_unlabeled)
 
 
 def _clean(spark: SparkSession, root: str) -> DataFrame:
