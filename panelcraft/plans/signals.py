@@ -242,3 +242,52 @@ SELECT trade_date, signal, count(*) AS signals, count(realized_return) AS with_o
        avg(realized_return) AS mean_realized_return,
        sum(CASE WHEN realized_return > 0 THEN 1 ELSE 0 END) / count(realized_return) AS positive_share
 FROM outcomes GROUP BY trade_date, signal"""
+
+
+def buy_turnover(published: DataFrame) -> DataFrame:
+    """Per published month: BUY names, and how many are new, kept or dropped
+    against the previous published month (the first month has all new)."""
+    buys = published.where(F.col("signal") == "BUY").select("trade_date", "ticker").distinct()
+    months = published.select("trade_date").distinct()
+    steps = months.withColumn("prev_date", F.lag("trade_date").over(Window.orderBy("trade_date")))
+    cur = buys.join(steps, "trade_date")
+    before = buys.select(F.col("trade_date").alias("prev_date"), "ticker")
+    kept = cur.join(before, ["prev_date", "ticker"], "left_semi")
+    dropped = (before.join(steps, "prev_date")
+               .join(buys, ["trade_date", "ticker"], "left_anti"))
+
+    def per_month(df, name):
+        return df.groupBy("trade_date").agg(F.count(F.lit(1)).alias(name))
+
+    out = (months.join(per_month(cur, "buy_count"), "trade_date", "left")
+           .join(per_month(kept, "kept_buys"), "trade_date", "left")
+           .join(per_month(dropped, "dropped_buys"), "trade_date", "left"))
+    zero = F.lit(0).cast("bigint")
+    return out.select(
+        "trade_date",
+        F.coalesce("buy_count", zero).alias("buy_count"),
+        (F.coalesce("buy_count", zero) - F.coalesce("kept_buys", zero)).alias("new_buys"),
+        F.coalesce("kept_buys", zero).alias("kept_buys"),
+        F.coalesce("dropped_buys", zero).alias("dropped_buys"))
+
+
+def signal_turnover(spark: SparkSession, root: str) -> DataFrame:
+    """How much the BUY list changes from one published month to the next."""
+    return buy_turnover(read_table(spark, root, "published_signals"))
+
+
+SIGNAL_TURNOVER_SQL = """
+WITH buys AS (SELECT DISTINCT trade_date, ticker FROM published_signals WHERE signal = 'BUY'),
+months AS (SELECT DISTINCT trade_date FROM published_signals),
+steps AS (SELECT trade_date, lag(trade_date) OVER (ORDER BY trade_date) AS prev_date FROM months),
+cur AS (SELECT b.trade_date, b.ticker, s.prev_date FROM buys b JOIN steps s ON s.trade_date = b.trade_date),
+kept AS (SELECT c.trade_date FROM cur c JOIN buys p ON p.trade_date = c.prev_date AND p.ticker = c.ticker),
+dropped AS (SELECT s.trade_date FROM steps s JOIN buys p ON p.trade_date = s.prev_date
+            WHERE NOT EXISTS (SELECT 1 FROM buys b WHERE b.trade_date = s.trade_date AND b.ticker = p.ticker))
+SELECT m.trade_date,
+       (SELECT count(*) FROM cur c WHERE c.trade_date = m.trade_date) AS buy_count,
+       (SELECT count(*) FROM cur c WHERE c.trade_date = m.trade_date)
+         - (SELECT count(*) FROM kept k WHERE k.trade_date = m.trade_date) AS new_buys,
+       (SELECT count(*) FROM kept k WHERE k.trade_date = m.trade_date) AS kept_buys,
+       (SELECT count(*) FROM dropped d WHERE d.trade_date = m.trade_date) AS dropped_buys
+FROM months m"""

@@ -217,3 +217,13 @@ def test_split_rank_equals_rank(spark, buckets):
     split = {(r["trade_date"], r["ticker"]): r["rank_order"]
              for r in rank_desc_split(df, "score", buckets=buckets).collect()}
     assert split == plain
+
+
+def test_buy_turnover(spark):
+    from panelcraft.plans.signals import buy_turnover
+
+    rows = [(month(0), "a", 0.0, 1, "BUY"), (month(0), "b", 0.0, 2, "BUY"), (month(0), "c", 0.0, 3, "HOLD"),
+            (month(1), "b", 0.0, 1, "BUY"), (month(1), "c", 0.0, 2, "BUY"), (month(1), "c", 0.0, 2, "BUY"),
+            (month(2), "a", 0.0, 1, "HOLD")]
+    got = {r["trade_date"]: tuple(r)[1:] for r in buy_turnover(spark.createDataFrame(rows, SIGNALS)).collect()}
+    assert got == {month(0): (2, 2, 0, 0), month(1): (2, 1, 1, 1), month(2): (0, 0, 0, 2)}
