@@ -144,3 +144,14 @@ def test_jdbc_latest_date_runs_in_the_database(spark):
     url = "jdbc:derby:memory:mark;create=true"
     sync_panel(spark, spark.createDataFrame([raw_row(FEB, "A"), raw_row(MAR, "B")], RAW), url, table="MARKS")
     assert latest_date(spark, url, "MARKS") == MAR
+
+
+def test_command_line_runs_a_job(spark, data_dir, workdir):
+    from panelcraft.__main__ import main
+
+    out = os.path.join(workdir, "bars")
+    main(["job", "panelcraft.plans.bars:monthly_bars_from_trades",
+          "--tables", os.path.join(data_dir, "sf0.001"), "--out", out])
+    assert spark.read.parquet(out).count() > 0
+    with pytest.raises(SystemExit):
+        main(["job", "os:system", "--tables", data_dir, "--out", out])
