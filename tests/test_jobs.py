@@ -155,3 +155,22 @@ def test_command_line_runs_a_job(spark, data_dir, workdir):
     assert spark.read.parquet(out).count() > 0
     with pytest.raises(SystemExit):
         main(["job", "os:system", "--tables", data_dir, "--out", out])
+
+
+def test_feature_upsert_completes_after_a_stop(spark, data_dir, workdir):
+    root = os.path.join(data_dir, "sf0.001")
+    raw, feats = os.path.join(workdir, "raw"), os.path.join(workdir, "features")
+    read_table(spark, root, "market_raw").write.parquet(raw)
+    M.refresh_feature_table(spark, raw, feats)
+    feed, sec = read_table(spark, root, "bar_feed"), read_table(spark, root, "securities")
+    # A run that stopped after its raw append, before the merge.
+    M.append_delivery(spark, feed, sec, raw)
+    merged = M.append_and_upsert(spark, feed, sec, raw, feats).collect()
+    assert merged and len({r["trade_date"] for r in merged}) == 1
+    # The same rows as an uninterrupted run produces.
+    raw2, feats2 = os.path.join(workdir, "raw2"), os.path.join(workdir, "features2")
+    read_table(spark, root, "market_raw").write.parquet(raw2)
+    M.refresh_feature_table(spark, raw2, feats2)
+    clean = sorted(tuple(r) for r in M.append_and_upsert(spark, feed, sec, raw2, feats2).collect())
+    assert sorted(tuple(r) for r in merged) == clean
+    assert M.append_and_upsert(spark, feed, sec, raw, feats).count() == 0
