@@ -30,3 +30,12 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir):
     plan = plan_text(complete_bars(feed).select("symbol", "close"))
     assert "PushedFilters: [IsNotNull(open)" in plan
     assert "ReadSchema: struct<symbol:string,open:double" in plan and "delivered_at" not in plan
+
+
+def test_trade_bars_are_hash_aggregates(spark, data_dir):
+    from panelcraft.operators.bars import resample_prints
+
+    prints = read_table(spark, os.path.join(data_dir, "sf0.001"), "trades")
+    plan = plan_text(resample_prints(prints))
+    assert "SortAggregate" not in plan and plan.count("HashAggregate") >= 4
+    assert "ReadSchema: struct<trade_id:bigint,symbol:string,ts:timestamp_ntz,price:double,size:bigint>" in plan
