@@ -18,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import connected_components, stored
-from panelcraft.llm.set_join import can_link, common_shingles, first_members, linked, shared_members
+from panelcraft.llm.set_join import (
+    can_link, common_shingles, first_members, linked, may_link, profile, shared_members)
 from panelcraft.llm.shingles import shingle_set
 
 
@@ -26,15 +27,16 @@ def _documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: the size of its shingle set, a digest of the set, its first members."""
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.select("text"), size))
 
-    @F.arrow_udf("n int, digest binary, first array<long>")
+    @F.arrow_udf("n int, digest binary, profile binary, first array<long>")
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             sets = [shingle_set(t.as_py(), size) for t in batch]
             yield pa.StructArray.from_arrays([
                 pa.array([len(s) for s in sets], pa.int32()),
                 pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
+                pa.array([profile(s) for s in sets], pa.binary()),
                 pa.array([first_members(s, shared.value, percent).view("int64") for s in sets],
-                         pa.list_(pa.int64()))], ["n", "digest", "first"])
+                         pa.list_(pa.int64()))], ["n", "digest", "profile", "first"])
 
     return docs.select(F.col("doc_id").alias("id"), describe("text").alias("s")).select("id", "s.*")
 
@@ -59,7 +61,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
                                  & (F.col("id") != F.col("p.id")))
                       .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
                       .distinct(), "pairs")
-    links = stored(_verified(to_pivot, docs, size, percent), "links")
+    links = stored(_verified(to_pivot, described, docs, size, percent), "links")
     settled = stored(connected_components(links), "components")
 
     of_pivot = settled.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
@@ -76,24 +78,26 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
             .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
     rest = stored(rest, "pairs")
     if not rest.isEmpty():
-        more = stored(_verified(rest, docs, size, percent), "links")
+        more = stored(_verified(rest, described, docs, size, percent), "links")
         if not more.isEmpty():
             settled = connected_components(links.union(more))
 
-    copies = groups.select("digest", F.col("s.id").alias("first_id"))
+    copies = described.where("n > 0").groupBy("digest").agg(F.min("id").alias("first_id"))
     found = (described.select("id", "n", "digest").join(copies, "digest", "left")
              .join(settled.withColumnRenamed("id", "first_id"), "first_id", "left"))
     return found.select(F.col("id").alias("doc_id"), F.col("n").cast("long").alias("n_shingles"),
                         F.coalesce("component", "first_id", "id").alias("component_id"))
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """The pairs whose documents link, by their whole shingle sets."""
+def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """The pairs whose documents link, by their whole shingle sets.  Texts are fetched only
+    for the pairs whose profiles allow it."""
     @F.arrow_udf("binary")
     def members(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             yield pa.array([shingle_set(t.as_py(), size).tobytes() for t in batch], pa.binary())
 
+    pairs = stored(may_link(pairs, described, percent), "pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
     chosen = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
     sets = stored(chosen.select(F.col("doc_id").alias("id"), members("text").alias("members")), "sets")

@@ -81,6 +81,32 @@ def shared_members(sets: DataFrame) -> DataFrame:
     return stored(rows.join(several, "member"), "shared")
 
 
+def profile(members: np.ndarray) -> bytes:
+    """How many members have each leading byte: 256 counts, of one byte each if they fit."""
+    counts = np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=256)
+    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+
+
+def may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that can link by their profiles: two sets share at most the smaller
+    count of each leading byte.  ``sets`` has id and profile."""
+    def counts(value: pa.Scalar) -> np.ndarray:
+        data = value.as_py()
+        return np.frombuffer(data, np.uint8 if len(data) == 256 else np.uint32).astype(np.int64)
+
+    @F.arrow_udf("boolean")
+    def possible(a: pa.Array, b: pa.Array) -> pa.Array:
+        out = []
+        for x, y in zip(map(counts, a), map(counts, b)):
+            both = int(np.minimum(x, y).sum())
+            out.append(100 * both >= percent * (int(x.sum() + y.sum()) - both))
+        return pa.array(out, pa.bool_())
+
+    left = sets.select(F.col("id").alias("a"), F.col("profile").alias("x"))
+    right = sets.select(F.col("id").alias("b"), F.col("profile").alias("y"))
+    return pairs.join(left, "a").join(right, "b").where(possible("x", "y")).select("a", "b")
+
+
 def linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (a, b) whose sets link.  ``sets`` has id and members (sorted hashes)."""
     @F.arrow_udf("boolean")
