@@ -8,7 +8,6 @@ are verified by their Jaccard similarity, and of two matching lines the later on
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,25 +16,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import stored
-from panelcraft.llm.set_join import can_link, common_shingles, first_members, linked, shared_members
-from panelcraft.llm.shingles import shingle_hashes, word_hashes
+from panelcraft.llm.set_join import can_link, chosen, common_shingles, how_common, linked, shared_members
+from panelcraft.llm.shingles import mix, shingle_hashes, word_hashes
 
-LINE = "id long, doc_id long, line int, n int, first array<long>"
+LINE = "id long, doc_id long, line int, n int, parity array<long>, first array<long>"
 
 
-def _lines(text: str | None, size: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Number and shingle set of each line that has words."""
+def _line_shingles(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each line that has words: line numbers and hashes, sorted by both."""
     words, starts = word_hashes(text)
-    if len(words):
-        ends = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 10)
-        cuts = np.concatenate(([0], np.searchsorted(starts, ends), [len(words)]))
-        for i in np.flatnonzero(cuts[1:] > cuts[:-1]):
-            yield int(i), np.unique(shingle_hashes(words[cuts[i]:cuts[i + 1]], size))
-
-
-def _line_id(members: np.ndarray) -> int:
-    """Identifies a set of shingles."""
-    return int.from_bytes(hashlib.blake2b(members, digest_size=8).digest(), "little", signed=True)
+    if not len(words):
+        return np.zeros(0, np.int64), words
+    ends = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 10)
+    of_word = np.searchsorted(ends, starts)
+    whole = of_word[:len(words) - size + 1] == of_word[size - 1:] if len(words) >= size else np.zeros(0, bool)
+    lines, hashes = [of_word[:len(whole)][whole]], [shingle_hashes(words, size)[:len(whole)][whole]]
+    first = np.flatnonzero(np.diff(of_word, prepend=-1))
+    lengths = np.diff(first, append=len(words))
+    for i, n in zip(first[lengths < size], lengths[lengths < size]):
+        lines.append(of_word[i:i + 1])
+        hashes.append(shingle_hashes(words[i:i + n], size))
+    line, found = np.concatenate(lines), np.concatenate(hashes)
+    order = np.lexsort((found, line))
+    line, found = line[order], found[order]
+    new = np.concatenate(([True], (line[1:] != line[:-1]) | (found[1:] != found[:-1])))
+    return line[new], found[new]
+
+
+def _line_ids(line: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First place and length of each line's shingles, and an identifier of their set."""
+    begin = np.flatnonzero(np.diff(line, prepend=-1))
+    n = np.diff(begin, append=len(line))
+    return begin, n, mix(np.add.reduceat(found, begin) + n.astype(np.uint64)).view(np.int64)
+
+
+def _describe(text: str | None, common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> tuple:
+    """Per line with words: id, number, set size, parities; then its first members, flat,
+    and how many they are."""
+    line, found = _line_shingles(text, size)
+    if not len(line):
+        return ()
+    begin, n, ids = _line_ids(line, found)
+    parity = np.bitwise_xor.reduceat(np.uint64(1) << (found >> np.uint64(58)), begin).view(np.int64)
+    order = np.lexsort((found, how_common(found, common), line))
+    wanted = n + 1 + (-percent * n) // 100
+    first = found[order][np.arange(len(line)) - np.repeat(begin, n) < np.repeat(wanted, n)]
+    return ids, line[begin], n, parity, first.view(np.int64), wanted
 
 
 def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -49,33 +75,37 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [(_line_id(s), doc_id.as_py(), i, len(s), first_members(s, common.value, percent).view(np.int64))
-                    for doc_id, text in zip(batch["doc_id"], batch["text"]) for i, s in _lines(text.as_py(), size)]
-            kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64()))
+            held = [(doc_id.as_py(), d) for doc_id, text in zip(batch["doc_id"], batch["text"])
+                    if (d := _describe(text.as_py(), common.value, size, percent))]
+            if not held:
+                continue
+            ids, line, n, parity, first, wanted = (np.concatenate(c) for c in zip(*(d for _, d in held)))
+            doc_ids = np.repeat([i for i, _ in held], [len(d[0]) for _, d in held])
+            lists = [pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(k))), pa.int32()), pa.array(v))
+                     for k, v in ((np.ones(len(ids), np.int64), parity), (wanted, first))]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, k) for c, k in zip(list(zip(*rows)) or [()] * 5, kinds)],
-                ["id", "doc_id", "line", "n", "first"])
+                [pa.array(ids), pa.array(doc_ids, pa.int64()), pa.array(line, pa.int32()), pa.array(n, pa.int32()), *lists],
+                ["id", "doc_id", "line", "n", "parity", "first"])
 
     lines = stored(docs.mapInArrow(describe, LINE), "lines")
     place = F.struct("doc_id", "line")
-    sets = lines.groupBy("id").agg(F.min(F.struct("doc_id", "line", "n", "first")).alias("s"))
-    shared = shared_members(sets.select("id", "s.n", "s.first"))
-    earliest = lines.groupBy("id").agg(F.min(place).alias("at"))
-    involved = shared.select("id").distinct()
-    shared = stored(shared.join(earliest.join(involved, "id", "left_semi"), "id"), "shared")
+    sets = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line", "n", "parity", "first")).alias("s"))
+                  .select("id", F.struct("s.doc_id", "s.line").alias("at"), "s.n", "s.parity", "s.first"), "sets")
+    earliest = sets.select("id", "at")
+    shared = stored(shared_members(sets).join(earliest, "id"), "shared")
 
-    pivots = shared.groupBy("member").agg(F.min(F.struct("at", "id", "n", "place")).alias("p"))
+    pivots = shared.groupBy("member").agg(F.min(F.struct("at", "id", "n", "place", "parity")).alias("p"))
     to_first = (shared.join(pivots, "member")
                 .where((F.col("id") != F.col("p.id"))
-                       & can_link(F.col("n"), F.col("place"), F.col("p.n"), F.col("p.place"), percent))
+                       & can_link("", "p.", percent, 1))
                 .select(F.col("id").alias("a"), F.col("p.id").alias("b")).distinct())
     gone = stored(_verified(stored(to_first, "pairs"), docs, earliest, size, percent), "later")
 
     open_rows = shared.join(gone.withColumnRenamed("a", "id"), "id", "left_anti")
-    others = shared.select("member", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "place", "at")))
+    others = shared.select("member", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "place", "parity", "at")))
     rest = (open_rows.join(others, "member").join(pivots.select("member", F.col("p.id").alias("pivot")), "member")
             .where((F.col("other_at") < F.col("at")) & (F.col("other_id") != F.col("pivot"))
-                   & can_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent))
+                   & can_link("", "other_", percent, 1))
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
     rest = stored(rest, "pairs")
     if not rest.isEmpty():
@@ -95,14 +125,17 @@ def _verified(pairs: DataFrame, docs: DataFrame, earliest: DataFrame, size: int,
 
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(_line_id(s), s.tobytes()) for text, chosen in zip(batch["text"], batch["lines"])
-                     for wanted_lines in [set(chosen.as_py())]
-                     for i, s in _lines(text.as_py(), size) if i in wanted_lines]
+            ids, members = [], []
+            for text, chosen_lines in zip(batch["text"], batch["lines"]):
+                line, found = _line_shingles(text.as_py(), size)
+                begin, n, own = _line_ids(line, found)
+                for k in np.flatnonzero(np.isin(line[begin], chosen_lines.as_py())):
+                    ids.append(int(own[k]))
+                    members.append(found[begin[k]:begin[k] + n[k]].tobytes())
             yield pa.RecordBatch.from_arrays(
-                [pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.binary())],
-                ["id", "members"])
+                [pa.array(ids, pa.int64()), pa.array(members, pa.binary())], ["id", "members"])
 
-    sets = docs.join(wanted, "doc_id").select("text", "lines").mapInArrow(fetch, "id long, members binary")
+    sets = chosen(docs, "doc_id", wanted).select("text", "lines").mapInArrow(fetch, "id long, members binary")
     sets = stored(sets.dropDuplicates(["id"]), "sets")
     return linked(pairs, sets, percent).select("a").distinct()
 

@@ -19,15 +19,19 @@ from pyspark.sql import functions as F
 
 from panelcraft.llm.components import connected_components, stored
 from panelcraft.llm.set_join import (
-    can_link, common_shingles, first_members, linked, may_link, profile, shared_members)
+    can_link, chosen, common_shingles, first_members, linked, may_link, parities, profile, shared_members)
 from panelcraft.llm.shingles import shingle_set
 
 
+#: Words of 64 parities kept of each document's shingle set.
+PARITY_WORDS = 4
+
+
 def _documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: the size of its shingle set, a digest of the set, its first members."""
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.select("text"), size))
 
-    @F.arrow_udf("n int, digest binary, profile binary, first array<long>")
+    @F.arrow_udf("n int, digest binary, profile binary, parity array<long>, first array<long>")
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             sets = [shingle_set(t.as_py(), size) for t in batch]
@@ -35,8 +39,9 @@ def _documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 pa.array([len(s) for s in sets], pa.int32()),
                 pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
                 pa.array([profile(s) for s in sets], pa.binary()),
+                pa.array([parities(s, PARITY_WORDS) for s in sets], pa.list_(pa.int64())),
                 pa.array([first_members(s, shared.value, percent).view("int64") for s in sets],
-                         pa.list_(pa.int64()))], ["n", "digest", "profile", "first"])
+                         pa.list_(pa.int64()))], ["n", "digest", "profile", "parity", "first"])
 
     return docs.select(F.col("doc_id").alias("id"), describe("text").alias("s")).select("id", "s.*")
 
@@ -51,13 +56,13 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     """
     described = stored(_documents(docs.select("doc_id", "text"), size, percent), "documents")
     groups = described.where("n > 0").groupBy("digest").agg(
-        F.min(F.struct("id", "n", "first")).alias("s"))
+        F.min(F.struct("id", "n", "parity", "first")).alias("s"))
     shared = shared_members(groups.select("s.*"))
 
     nearest = shared.groupBy("member").agg(F.min(F.struct(
-        (F.col("place") / F.col("n")).alias("far"), "id", "n", "place")).alias("p"))
+        (F.col("place") / F.col("n")).alias("far"), "id", "n", "place", "parity")).alias("p"))
     near = shared.join(nearest, "member")
-    to_pivot = stored(near.where(can_link(F.col("n"), F.col("place"), F.col("p.n"), F.col("p.place"), percent)
+    to_pivot = stored(near.where(can_link("", "p.", percent, PARITY_WORDS)
                                  & (F.col("id") != F.col("p.id")))
                       .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
                       .distinct(), "pairs")
@@ -65,16 +70,17 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     settled = stored(connected_components(links), "components")
 
     of_pivot = settled.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
-    rows = (near.select("member", "id", "n", "place", F.col("p.id").alias("pivot"))
+    rows = (near.select("member", "id", "n", "place", "parity", F.col("p.id").alias("pivot"))
             .join(settled, "id", "left").join(of_pivot, "pivot", "left")
             .withColumn("component", F.coalesce("component", "id"))
             .withColumn("outside", F.col("component") != F.coalesce("main", "pivot")))
-    rows = stored(rows.select("member", "id", "n", "place", "component", "outside", "pivot"), "regions")
-    others = rows.select("member", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "place", "component", "outside")))
+    rows = stored(rows.select("member", "id", "n", "place", "parity", "component", "outside", "pivot"), "regions")
+    others = rows.select("member", *(F.col(c).alias(f"other_{c}") for c in (
+        "id", "n", "place", "parity", "component", "outside")))
     rest = (rows.where("outside").join(others, "member")
             .where((F.col("component") != F.col("other_component")) & (F.col("other_id") != F.col("pivot"))
                    & (~F.col("other_outside") | (F.col("id") < F.col("other_id")))
-                   & can_link(F.col("n"), F.col("place"), F.col("other_n"), F.col("other_place"), percent))
+                   & can_link("", "other_", percent, PARITY_WORDS))
             .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
     rest = stored(rest, "pairs")
     if not rest.isEmpty():
@@ -99,8 +105,8 @@ def _verified(pairs: DataFrame, described: DataFrame, docs: DataFrame, size: int
 
     pairs = stored(may_link(pairs, described, percent), "pairs")
     ids = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    chosen = docs.select("doc_id", "text").join(ids, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    sets = stored(chosen.select(F.col("doc_id").alias("id"), members("text").alias("members")), "sets")
+    texts = chosen(docs.select("doc_id", "text"), "doc_id", ids)
+    sets = stored(texts.select(F.col("doc_id").alias("id"), members("text").alias("members")).dropDuplicates(["id"]), "sets")
     return linked(pairs, sets, percent)
 
 

@@ -21,6 +21,7 @@ from panelcraft.llm.shingles import shingle_set
 #: It only affects speed: the join is exact under any common order.
 ORDERED_SHINGLES = 200_000
 BLOCK_SHINGLES = 2_000_000
+BROADCAST_IDS = 1_000_000
 
 
 def common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -54,29 +55,51 @@ def common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
     return shingles[order], top["n"].to_numpy(np.int64)[order]
 
 
+def how_common(members: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+    """In how many texts each member occurs, 0 if it is not among the common ones."""
+    shingles, counts = common
+    if not len(shingles):
+        return np.zeros(len(members), np.int64)
+    at = np.minimum(np.searchsorted(shingles, members), len(shingles) - 1)
+    return np.where(shingles[at] == members, counts[at], 0)
+
+
 def first_members(members: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
     """The members, rare ones first, among which any linked set shares one."""
     n = len(members)
-    shingles, counts = common
-    often = np.zeros(n, np.int64)
-    if len(shingles):
-        at = np.minimum(np.searchsorted(shingles, members), len(shingles) - 1)
-        often = np.where(shingles[at] == members, counts[at], 0)
-    return members[np.lexsort((members, often))[:n + 1 + (-percent * n) // 100]]
+    return members[np.lexsort((members, how_common(members, common)))[:n + 1 + (-percent * n) // 100]]
+
+
+def parities(members: np.ndarray, words: int) -> np.ndarray:
+    """Which of 64 * ``words`` groups of hashes hold an odd number of members, as bits."""
+    groups = np.bincount((members >> np.uint64(32)).astype(np.int64) % (64 * words), minlength=64 * words)
+    return np.packbits((groups & 1).astype(np.uint8)).view(np.int64)
+
+
+def can_link(x: str, y: str, percent: int, words: int) -> Column:
+    """Whether the sets in the columns that begin with ``x`` and ``y`` can link, given a
+    member that they share: by their sizes, by what they can still share from its places
+    (counted from 0) on if it is the first they share, and by their parities, since each
+    group of hashes that differs in parity holds a member of only one of them."""
+    n, m = F.col(f"{x}n"), F.col(f"{y}n")
+    rest = F.least(n - F.col(f"{x}place"), m - F.col(f"{y}place"))
+    differ = sum(F.bit_count(F.col(f"{x}parity")[i].bitwiseXOR(F.col(f"{y}parity")[i])) for i in range(words))
+    return ((100 * F.least(n, m) >= percent * F.greatest(n, m))
+            & ((100 + percent) * rest >= percent * (n + m))
+            & ((100 + percent) * differ <= (100 - percent) * (n + m)))
 
 
-def can_link(n: Column, place: Column, other_n: Column, other_place: Column, percent: int) -> Column:
-    """Whether two sets sharing a member at these places (from 0) can link: by their sizes,
-    and by what they can still share from there on, if it is the first they share."""
-    rest = F.least(n - place, other_n - other_place)
-    return ((100 * F.least(n, other_n) >= percent * F.greatest(n, other_n))
-            & ((100 + percent) * rest >= percent * (n + other_n)))
+def chosen(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
+    """Rows of ``df`` joined with the rows of ``ids`` that have the same ``column``.  Up to
+    BROADCAST_IDS of those travel to the rows; more are joined by a shuffle."""
+    few = ids.count() <= BROADCAST_IDS
+    return df.join(F.broadcast(ids) if few else ids, column)
 
 
 def shared_members(sets: DataFrame) -> DataFrame:
-    """Rows (member, place, id, n) for the members that several sets have among their
-    first.  ``sets`` has id, n and first (array of members)."""
-    rows = sets.select("id", "n", F.posexplode("first").alias("place", "member")).repartition("member")
+    """Rows (member, place, id, n, parity) for the members that several sets have among
+    their first.  ``sets`` has id, n, parity and first (array of members)."""
+    rows = sets.select("id", "n", "parity", F.posexplode("first").alias("place", "member")).repartition("member")
     several = rows.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member")
     return stored(rows.join(several, "member"), "shared")
 
