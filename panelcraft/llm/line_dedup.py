@@ -22,7 +22,7 @@ from panelcraft.llm.shingles import mix, shingle_hashes, word_hashes
 LINE = "id long, doc_id long, line int, n int, parity array<long>, first array<long>"
 
 
-def _line_shingles(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]:
+def line_shingles(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Distinct shingles of each line that has words: line numbers and hashes, sorted by both."""
     words, starts = word_hashes(text)
     if not len(words):
@@ -43,7 +43,7 @@ def _line_shingles(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]
     return line[new], found[new]
 
 
-def _line_ids(line: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def line_ids(line: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """First place and length of each line's shingles, and an identifier of their set."""
     begin = np.flatnonzero(np.diff(line, prepend=-1))
     n = np.diff(begin, append=len(line))
@@ -53,10 +53,10 @@ def _line_ids(line: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarr
 def _describe(text: str | None, common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> tuple:
     """Per line with words: id, number, set size, parities; then its first members, flat,
     and how many they are."""
-    line, found = _line_shingles(text, size)
+    line, found = line_shingles(text, size)
     if not len(line):
         return ()
-    begin, n, ids = _line_ids(line, found)
+    begin, n, ids = line_ids(line, found)
     parity = np.bitwise_xor.reduceat(np.uint64(1) << (found >> np.uint64(58)), begin).view(np.int64)
     order = np.lexsort((found, how_common(found, common), line))
     wanted = n + 1 + (-percent * n) // 100
@@ -117,26 +117,31 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     return marked.select("doc_id", "line")
 
 
-def _verified(pairs: DataFrame, docs: DataFrame, earliest: DataFrame, size: int, percent: int) -> DataFrame:
-    """Lines (a) whose shingle sets match that of the line beside them (b)."""
-    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
-    wanted = (earliest.join(ids, "id", "left_semi").groupBy("at.doc_id")
-              .agg(F.collect_list("at.line").alias("lines")))
-
+def fetch_lines(docs: DataFrame, size: int) -> DataFrame:
+    """(id, members) of the lines whose numbers are in each row's ``lines``."""
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, members = [], []
             for text, chosen_lines in zip(batch["text"], batch["lines"]):
-                line, found = _line_shingles(text.as_py(), size)
-                begin, n, own = _line_ids(line, found)
+                line, found = line_shingles(text.as_py(), size)
+                begin, n, own = line_ids(line, found)
                 for k in np.flatnonzero(np.isin(line[begin], chosen_lines.as_py())):
                     ids.append(int(own[k]))
                     members.append(found[begin[k]:begin[k] + n[k]].tobytes())
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids, pa.int64()), pa.array(members, pa.binary())], ["id", "members"])
 
-    sets = chosen(docs, "doc_id", wanted).select("text", "lines").mapInArrow(fetch, "id long, members binary")
-    sets = stored(sets.dropDuplicates(["id"]), "sets")
+    found = docs.select("text", "lines").mapInArrow(fetch, "id long, members binary")
+    return found.dropDuplicates(["id"])
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, earliest: DataFrame, size: int, percent: int) -> DataFrame:
+    """Lines (a) whose shingle sets match that of the line beside them (b)."""
+    ids = pairs.select(F.col("a").alias("id")).union(pairs.select("b")).distinct()
+    wanted = (earliest.join(ids, "id", "left_semi").groupBy("at.doc_id")
+              .agg(F.collect_list("at.line").alias("lines")))
+
+    sets = stored(fetch_lines(chosen(docs, "doc_id", wanted), size), "sets")
     return linked(pairs, sets, percent).select("a").distinct()
 
 

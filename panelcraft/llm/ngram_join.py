@@ -17,9 +17,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm.components import connected_components, stored
+from panelcraft.llm.components import stored
 from panelcraft.llm.set_join import (
-    can_link, chosen, common_shingles, first_members, linked, may_link, parities, profile, shared_members)
+    chosen, common_shingles, first_members, linked, linked_components, may_link, parities, profile,
+    shared_members)
 from panelcraft.llm.shingles import shingle_set
 
 
@@ -59,35 +60,8 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
         F.min(F.struct("id", "n", "parity", "first")).alias("s"))
     shared = shared_members(groups.select("s.*"))
 
-    nearest = shared.groupBy("member").agg(F.min(F.struct(
-        (F.col("place") / F.col("n")).alias("far"), "id", "n", "place", "parity")).alias("p"))
-    near = shared.join(nearest, "member")
-    to_pivot = stored(near.where(can_link("", "p.", percent, PARITY_WORDS)
-                                 & (F.col("id") != F.col("p.id")))
-                      .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
-                      .distinct(), "pairs")
-    links = stored(_verified(to_pivot, described, docs, size, percent), "links")
-    settled = stored(connected_components(links), "components")
-
-    of_pivot = settled.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
-    rows = (near.select("member", "id", "n", "place", "parity", F.col("p.id").alias("pivot"))
-            .join(settled, "id", "left").join(of_pivot, "pivot", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-            .withColumn("outside", F.col("component") != F.coalesce("main", "pivot")))
-    rows = stored(rows.select("member", "id", "n", "place", "parity", "component", "outside", "pivot"), "regions")
-    others = rows.select("member", *(F.col(c).alias(f"other_{c}") for c in (
-        "id", "n", "place", "parity", "component", "outside")))
-    rest = (rows.where("outside").join(others, "member")
-            .where((F.col("component") != F.col("other_component")) & (F.col("other_id") != F.col("pivot"))
-                   & (~F.col("other_outside") | (F.col("id") < F.col("other_id")))
-                   & can_link("", "other_", percent, PARITY_WORDS))
-            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
-    rest = stored(rest, "pairs")
-    if not rest.isEmpty():
-        more = stored(_verified(rest, described, docs, size, percent), "links")
-        if not more.isEmpty():
-            settled = connected_components(links.union(more))
-
+    settled = linked_components(
+        shared, lambda pairs: _verified(pairs, described, docs, size, percent), percent, PARITY_WORDS)
     copies = described.where("n > 0").groupBy("digest").agg(F.min("id").alias("first_id"))
     found = (described.select("id", "n", "digest").join(copies, "digest", "left")
              .join(settled.withColumnRenamed("id", "first_id"), "first_id", "left"))

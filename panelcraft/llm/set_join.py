@@ -7,14 +7,14 @@ few; only those are compared, and a member's place bounds how much two sets can
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.components import stored
+from panelcraft.llm.components import connected_components, stored
 from panelcraft.llm.shingles import shingle_set
 
 #: Shingles whose number of texts decides their place; all rarer ones tie and go by hash.
@@ -104,6 +104,46 @@ def shared_members(sets: DataFrame) -> DataFrame:
     return stored(rows.join(several, "member"), "shared")
 
 
+def linked_components(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int,
+                      words: int) -> DataFrame:
+    """(id, component) of all sets that have links, given the rows of :func:`shared_members`.
+
+    Each member's region has a pivot, the set in which the member comes first.  Verified
+    links to pivots settle most pairs; then sets outside the component of a region's pivot
+    are compared with the region's sets in other components.  ``verify`` keeps the pairs
+    (a, b) that link.
+    """
+    nearest = shared.groupBy("member").agg(F.min(F.struct(
+        (F.col("place") / F.col("n")).alias("far"), "id", "n", "place", "parity")).alias("p"))
+    near = shared.join(nearest, "member")
+    to_pivot = stored(near.where(can_link("", "p.", percent, words)
+                                 & (F.col("id") != F.col("p.id")))
+                      .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
+                      .distinct(), "pairs")
+    links = stored(verify(to_pivot), "links")
+    settled = stored(connected_components(links), "components")
+
+    of_pivot = settled.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
+    rows = (near.select("member", "id", "n", "place", "parity", F.col("p.id").alias("pivot"))
+            .join(settled, "id", "left").join(of_pivot, "pivot", "left")
+            .withColumn("component", F.coalesce("component", "id"))
+            .withColumn("outside", F.col("component") != F.coalesce("main", "pivot")))
+    rows = stored(rows.select("member", "id", "n", "place", "parity", "component", "outside", "pivot"), "regions")
+    others = rows.select("member", *(F.col(c).alias(f"other_{c}") for c in (
+        "id", "n", "place", "parity", "component", "outside")))
+    rest = (rows.where("outside").join(others, "member")
+            .where((F.col("component") != F.col("other_component")) & (F.col("other_id") != F.col("pivot"))
+                   & (~F.col("other_outside") | (F.col("id") < F.col("other_id")))
+                   & can_link("", "other_", percent, words))
+            .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+    rest = stored(rest, "pairs")
+    if not rest.isEmpty():
+        more = stored(verify(rest), "links")
+        if not more.isEmpty():
+            settled = connected_components(links.union(more))
+    return settled
+
+
 def profile(members: np.ndarray) -> bytes:
     """How many members have each leading byte: 256 counts, of one byte each if they fit."""
     counts = np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=256)
