@@ -45,28 +45,37 @@ def _shard(keys: np.ndarray, shards: int) -> np.ndarray:
     return ((keys >> np.uint64(20)) % np.uint64(shards)).astype(np.int64)
 
 
+def _pack(values: np.ndarray) -> bytes:
+    """The values byte plane by byte plane, so that small ones compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def _unpack(data: pa.Scalar, kind: type) -> np.ndarray:
+    return np.frombuffer(data.as_py(), np.uint8).reshape(8, -1).T.copy().view(kind).ravel()
+
+
 def _request(shards: int):
     """A block's keys by shard, with their counts in its training texts."""
     def ask(block: pa.Table) -> pa.Table:
         lengths, keys, word, _, both = _keys(block["text"])
         learn = np.repeat(block["learn"].to_numpy(), lengths)
-        counts = np.bincount(np.concatenate([word[learn], both[learn]]), minlength=len(keys)).astype(np.uint32)
+        counts = np.bincount(np.concatenate([word[learn], both[learn]]), minlength=len(keys)).astype(np.int64)
         shard = _shard(keys, shards)
         order = np.argsort(shard, kind="stable")
         cuts = np.searchsorted(shard[order], np.arange(shards + 1))
         full = np.flatnonzero(np.diff(cuts))
         parts = [order[cuts[s]:cuts[s + 1]] for s in full]
         return pa.table({"shard": pa.array(full), "block": pa.array([block["block"][0].as_py()] * len(full), pa.int64()),
-                         "keys": pa.array([keys[p].tobytes() for p in parts], pa.binary()),
-                         "counts": pa.array([counts[p].tobytes() for p in parts], pa.binary())})
+                         "keys": pa.array([_pack(np.diff(keys[p], prepend=np.uint64(0))) for p in parts], pa.binary()),
+                         "counts": pa.array([_pack(counts[p]) for p in parts], pa.binary())})
     return ask
 
 
 def _answer(shard: pa.Table) -> pa.Table:
     """Counts over all blocks for each request: in all training texts, and without those of
     the tuning blocks (below 0).  The first answer also carries the shard's totals."""
-    keys = [np.frombuffer(k.as_py(), np.uint64) for k in shard["keys"]]
-    counts = np.concatenate([np.frombuffer(c.as_py(), np.uint32) for c in shard["counts"]])
+    keys = [np.cumsum(_unpack(k, np.uint64), dtype=np.uint64) for k in shard["keys"]]
+    counts = np.concatenate([_unpack(c, np.int64) for c in shard["counts"]])
     blocks, sizes = shard["block"].to_numpy(), [len(k) for k in keys]
     found, place = np.unique(np.concatenate(keys), return_inverse=True)
     fitted = np.repeat(blocks >= 0, sizes)
@@ -79,8 +88,8 @@ def _answer(shard: pa.Table) -> pa.Table:
     rest = [0] * (len(blocks) - 1)
     return pa.table({
         "block": pa.array(blocks), "shard": shard["shard"],
-        "counts": pa.array([c.tobytes() for c in np.split(every[place], cuts)], pa.binary()),
-        "fit_counts": pa.array([c.tobytes() if b < 0 else None for b, c in zip(blocks, np.split(fit[place], cuts))], pa.binary()),
+        "counts": pa.array([_pack(c) for c in np.split(every[place], cuts)], pa.binary()),
+        "fit_counts": pa.array([_pack(c) if b < 0 else None for b, c in zip(blocks, np.split(fit[place], cuts))], pa.binary()),
         **{k: pa.array([int(v), *rest], pa.int64()) for k, v in totals.items()}})
 
 
@@ -89,7 +98,7 @@ def _answered(keys: np.ndarray, answers: pa.Table, column: str, shards: int) ->
     order = np.argsort(shard, kind="stable")
     cuts = np.searchsorted(shard[order], np.arange(shards + 1))
     for s, found in zip(answers["shard"].to_pylist(), answers[column]):
-        counts[order[cuts[s]:cuts[s + 1]]] = np.frombuffer(found.as_py(), np.int64)
+        counts[order[cuts[s]:cuts[s + 1]]] = _unpack(found, np.int64)
     return counts
 
 
