@@ -50,6 +50,14 @@ def line_ids(line: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return begin, n, mix(np.add.reduceat(found, begin) + n.astype(np.uint64)).view(np.int64)
 
 
+def line_parities(found: np.ndarray, begin: np.ndarray, words: int) -> np.ndarray:
+    """For each line, which of 64 * ``words`` groups of hashes hold an odd number of its shingles."""
+    group = (found >> np.uint64(32)) % np.uint64(64 * words)
+    bits = np.uint64(1) << (group % np.uint64(64))
+    return np.stack([np.bitwise_xor.reduceat(np.where(group // np.uint64(64) == w, bits, np.uint64(0)), begin)
+                     for w in range(words)], axis=1).view(np.int64)
+
+
 def _describe(text: str | None, common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> tuple:
     """Per line with words: id, number, set size, parities; then its first members, flat,
     and how many they are."""
@@ -57,7 +65,7 @@ def _describe(text: str | None, common: tuple[np.ndarray, np.ndarray], size: int
     if not len(line):
         return ()
     begin, n, ids = line_ids(line, found)
-    parity = np.bitwise_xor.reduceat(np.uint64(1) << (found >> np.uint64(58)), begin).view(np.int64)
+    parity = line_parities(found, begin, 1).ravel()
     order = np.lexsort((found, how_common(found, common), line))
     wanted = n + 1 + (-percent * n) // 100
     first = found[order][np.arange(len(line)) - np.repeat(begin, n) < np.repeat(wanted, n)]
