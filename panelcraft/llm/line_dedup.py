@@ -100,7 +100,7 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line", "n", "parity", "first")).alias("s"))
                   .select("id", F.struct("s.doc_id", "s.line").alias("at"), "s.n", "s.parity", "s.first"), "sets")
     earliest = sets.select("id", "at")
-    shared = stored(shared_members(sets).join(earliest, "id"), "shared")
+    shared = stored(shared_members(sets, sets).join(earliest, "id"), "shared")
 
     pivots = shared.groupBy("member").agg(F.min(F.struct("at", "id", "n", "place", "parity")).alias("p"))
     to_first = (shared.join(pivots, "member")

@@ -57,8 +57,8 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     """
     described = stored(_documents(docs.select("doc_id", "text"), size, percent), "documents")
     groups = described.where("n > 0").groupBy("digest").agg(
-        F.min(F.struct("id", "n", "parity", "first")).alias("s"))
-    shared = shared_members(groups.select("s.*"))
+        F.min(F.struct("id", "n", "first")).alias("s"))
+    shared = shared_members(groups.select("s.*"), described.dropDuplicates(["id"]))
 
     settled = linked_components(
         shared, lambda pairs: _verified(pairs, described, docs, size, percent), percent, PARITY_WORDS)

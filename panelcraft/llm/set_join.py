@@ -96,12 +96,12 @@ def chosen(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return df.join(F.broadcast(ids) if few else ids, column)
 
 
-def shared_members(sets: DataFrame) -> DataFrame:
+def shared_members(sets: DataFrame, parity: DataFrame) -> DataFrame:
     """Rows (member, place, id, n, parity) for the members that several sets have among
-    their first.  ``sets`` has id, n, parity and first (array of members)."""
-    rows = sets.select("id", "n", "parity", F.posexplode("first").alias("place", "member")).repartition("member")
+    their first.  ``sets`` has id, n and first (array of members), ``parity`` id and parity."""
+    rows = sets.select("id", "n", F.posexplode("first").alias("place", "member")).repartition("member")
     several = rows.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member")
-    return stored(rows.join(several, "member"), "shared")
+    return stored(rows.join(several, "member").join(parity.select("id", "parity"), "id"), "shared")
 
 
 def linked_components(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int,
