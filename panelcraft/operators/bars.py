@@ -63,10 +63,12 @@ def time_id_key(ts: str, tie: str) -> Column:
     ``max_by`` over it plan as a hash aggregate, where a struct ordering would
     force a sort of every input row.
     """
-    epoch = F.lit(_EPOCH).cast("timestamp_ntz")
+    at = F.col(ts).cast("timestamp_ntz")
     span = F.lit(str(2 ** 64)).cast("decimal(38,0)")
     offset = F.lit(str(2 ** 63)).cast("decimal(38,0)")
-    micros = F.timestamp_diff("MICROSECOND", epoch, F.col(ts).cast("timestamp_ntz"))
+    # From the clock's parts, which no session time zone shifts.
+    seconds = F.datediff(at, F.lit(_EPOCH).cast("date")).cast("bigint") * 86400 + F.hour(at) * 3600 + F.minute(at) * 60
+    micros = (seconds + F.extract(F.lit("SECOND"), at)) * 1_000_000
     return micros.cast("decimal(38,0)") * span + (F.col(tie).cast("decimal(38,0)") + offset)
 
 

@@ -91,11 +91,11 @@ def quality_report(raw: DataFrame) -> DataFrame:
     null with null), rolled up to keys.
     """
     def n(cond):
-        return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+        return F.coalesce(F.sum(F.when(cond, 1).otherwise(0)), F.lit(0)).cast("bigint")
 
     close, vol = F.col("close"), F.col("volume")
     row_checks = raw.agg(
-        n(F.col("ticker").isNull() | (F.trim(F.col("ticker")) == "")).alias("null_ticker"),
+        n(F.col("ticker").isNull() | F.col("ticker").rlike(r"^\s*$")).alias("null_ticker"),
         n(close.isNull() | F.isnan(close) | (close <= 0)).alias("nonpositive_close"),
         n(_bad_number("ret")).alias("bad_ret"),
         n(_bad_number("ret_adj")).alias("bad_ret_adj"),

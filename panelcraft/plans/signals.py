@@ -57,11 +57,12 @@ def split_sets(features: DataFrame):
     return train, scoring_rows(features, latest), latest
 
 
-def layout_partitions(spark: SparkSession, n: int, rows_per_partition: int = 10_000) -> int:
-    """Partitions for ``n`` training rows: about ``rows_per_partition`` rows each, at
-    most the cluster's parallelism.  Tree fits aggregate split statistics per
-    partition, so spreading the rows shortens every round."""
-    return max(1, min(spark.sparkContext.defaultParallelism, math.ceil(n / rows_per_partition)))
+def layout_partitions(n: int, rows_per_partition: int = 10_000) -> int:
+    """Partitions for ``n`` training rows: about ``rows_per_partition`` rows each.
+
+    The count depends on the rows alone.  A forest draws its samples per partition, so
+    the same table gives the same model on any cluster."""
+    return max(1, math.ceil(n / rows_per_partition))
 
 
 def score_with_models(train: DataFrame, score: DataFrame, models=ALL_MODELS) -> DataFrame:
@@ -75,7 +76,7 @@ def score_with_models(train: DataFrame, score: DataFrame, models=ALL_MODELS) ->
     if trees:
         spark = train.sparkSession
         n = ridge.training_rows if ridge else train.count()
-        layout = stable_training_layout(train, layout_partitions(spark, n)).persist()
+        layout = stable_training_layout(train, layout_partitions(n)).persist()
         fits = {"forest": fit_forest, "boosted": fit_boosted}
         try:
             # The two fits are independent Spark jobs; running them side by side
@@ -202,14 +203,19 @@ def realized_outcomes(published: DataFrame, panel: DataFrame) -> DataFrame:
     """Each published signal with the realized adjusted return of the ticker's
     next stored month (null when that month is not stored yet).
 
-    Copies of a published row count once.  The forward return comes from one
-    window over the clean panel, joined by key.
+    Copies of a published row count once.  The published month itself need not be
+    stored: in one window from the latest month back, each signal takes the return of
+    the last panel row before it.
     """
-    w = Window.partitionBy("ticker").orderBy("trade_date")
-    forward = panel.select("trade_date", "ticker", F.lead("ret_adj").over(w).alias("realized_return"))
-    return (published.dropDuplicates(["trade_date", "ticker"])
-            .join(forward, ["trade_date", "ticker"], "left")
-            .select("trade_date", "ticker", "signal", "rank_order", "predicted_return_z", "realized_return"))
+    signals = published.dropDuplicates(["trade_date", "ticker"]).select(
+        "trade_date", "ticker", F.struct("signal", "rank_order", "predicted_return_z").alias("published"))
+    rows = signals.unionByName(panel.select("trade_date", "ticker", F.struct("ret_adj").alias("stored")),
+                               allowMissingColumns=True)
+    later = (Window.partitionBy("ticker").orderBy(F.desc("trade_date"), F.col("stored").isNotNull())
+             .rowsBetween(Window.unboundedPreceding, -1))
+    following = F.last("stored", ignorenulls=True).over(later)
+    return (rows.withColumn("next", following).where("published is not null")
+            .select("trade_date", "ticker", "published.*", F.col("next.ret_adj").alias("realized_return")))
 
 
 def signal_outcomes(spark: SparkSession, root: str) -> DataFrame:
@@ -227,15 +233,13 @@ def signal_hit_rates(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("signals"),
         F.count(r).alias("with_outcome"),
         F.avg(r).alias("mean_realized_return"),
-        (F.sum(F.when(r > 0, 1).otherwise(0)) / F.count(r)).alias("positive_share"))
+        F.try_divide(F.sum(F.when(r > 0, 1).otherwise(0)), F.count(r)).alias("positive_share"))
 
 
 _OUTCOMES_CTES = f"""WITH {clean_ctes()},
-fwd AS (SELECT trade_date, ticker, lead(ret_adj) OVER (PARTITION BY ticker ORDER BY trade_date) AS realized_return
-        FROM clean),
 pub AS (SELECT DISTINCT * FROM published_signals),
-outcomes AS (SELECT p.trade_date, p.ticker, p.signal, p.rank_order, p.predicted_return_z, f.realized_return
-             FROM pub p LEFT JOIN fwd f ON f.trade_date = p.trade_date AND f.ticker = p.ticker)"""
+outcomes AS (SELECT p.trade_date, p.ticker, p.signal, p.rank_order, p.predicted_return_z, f.ret_adj AS realized_return
+             FROM pub p ASOF LEFT JOIN clean f ON f.ticker = p.ticker AND p.trade_date < f.trade_date)"""
 SIGNAL_OUTCOMES_SQL = _OUTCOMES_CTES + " SELECT * FROM outcomes"
 SIGNAL_HIT_RATES_SQL = _OUTCOMES_CTES + """
 SELECT trade_date, signal, count(*) AS signals, count(realized_return) AS with_outcome,

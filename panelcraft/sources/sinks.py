@@ -72,8 +72,14 @@ def append_new_keys(
 
 
 def replace_table(df: DataFrame, location: str, partition_by=None) -> None:
-    """Replace a table's rows and schema."""
-    writer = df.write.mode("overwrite")
+    """Replace a table's rows and schema, whatever overwrite mode the session has.
+
+    Rows of one partition value are gathered first, and large ones split, so that a
+    partition gets few files.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(location)
@@ -101,10 +107,6 @@ def merge_by_key(
             .join(updates.select(*keys), list(keys), "left_anti"))
     rewritten = _conform(kept.unionByName(updates), schema).checkpoint()
     if not rewritten.isEmpty():
-        previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-        try:
-            rewritten.write.mode("overwrite").partitionBy(partition_col).parquet(location)
-        finally:
-            spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+        (rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(location))
     return updates
