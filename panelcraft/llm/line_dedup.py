@@ -22,13 +22,17 @@ from panelcraft.llm.shingles import mix, shingle_hashes, word_hashes
 LINE = "id long, doc_id long, line int, n int, parity array<long>, first array<long>"
 
 
-def line_shingles(text: str | None, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each line that has words: line numbers and hashes, sorted by both."""
+def word_lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+    """Hash of each word, and the line on which it stands."""
     words, starts = word_hashes(text)
+    ends = np.flatnonzero(np.frombuffer((text or "").encode(), np.uint8) == 10)
+    return words, np.searchsorted(ends, starts)
+
+
+def line_shingles(words: np.ndarray, of_word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct shingles of each line that has words: line numbers and hashes, sorted by both."""
     if not len(words):
         return np.zeros(0, np.int64), words
-    ends = np.flatnonzero(np.frombuffer(text.encode(), np.uint8) == 10)
-    of_word = np.searchsorted(ends, starts)
     whole = of_word[:len(words) - size + 1] == of_word[size - 1:] if len(words) >= size else np.zeros(0, bool)
     lines, hashes = [of_word[:len(whole)][whole]], [shingle_hashes(words, size)[:len(whole)][whole]]
     first = np.flatnonzero(np.diff(of_word, prepend=-1))
@@ -61,7 +65,7 @@ def line_parities(found: np.ndarray, begin: np.ndarray, words: int) -> np.ndarra
 def _describe(text: str | None, common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> tuple:
     """Per line with words: id, number, set size, parities; then its first members, flat,
     and how many they are."""
-    line, found = line_shingles(text, size)
+    line, found = line_shingles(*word_lines(text), size)
     if not len(line):
         return ()
     begin, n, ids = line_ids(line, found)
@@ -131,7 +135,7 @@ def fetch_lines(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             ids, members = [], []
             for text, chosen_lines in zip(batch["text"], batch["lines"]):
-                line, found = line_shingles(text.as_py(), size)
+                line, found = line_shingles(*word_lines(text.as_py()), size)
                 begin, n, own = line_ids(line, found)
                 for k in np.flatnonzero(np.isin(line[begin], chosen_lines.as_py())):
                     ids.append(int(own[k]))
