@@ -22,6 +22,9 @@ from panelcraft.llm.shingles import shingle_set
 ORDERED_SHINGLES = 200_000
 BLOCK_SHINGLES = 2_000_000
 BROADCAST_IDS = 1_000_000
+#: Further pivots of a region in which more sets than this are apart from the rest, and how
+#: often new ones are drawn.  They only save comparisons: what they leave is compared in full.
+PIVOTS, ROUNDS = 8, 3
 
 
 def common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -104,35 +107,59 @@ def shared_members(sets: DataFrame, parity: DataFrame) -> DataFrame:
     return stored(rows.join(several, "member").join(parity.select("id", "parity"), "id"), "shared")
 
 
+def _open_regions(shared: DataFrame, settled: DataFrame) -> DataFrame:
+    """The rows of members whose sets are in several components, with their ``component``,
+    whether that is ``outside`` the region's largest one, and how many rows are (``apart``)."""
+    rows = shared.join(settled, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    sizes = rows.groupBy("member", "component").agg(F.count("*").alias("size"))
+    largest = sizes.groupBy("member").agg(
+        F.max_by("component", F.struct("size", "component")).alias("main"),
+        (F.sum("size") - F.max("size")).alias("apart")).where("apart > 0")
+    return stored(rows.join(largest, "member").withColumn("outside", F.col("component") != F.col("main"))
+                  .drop("main"), "regions")
+
+
+def _pairs_with_pivots(rows: DataFrame, draw: int, percent: int, words: int) -> DataFrame:
+    """Pairs of each set in a crowded region with the pivots drawn there from other components."""
+    first = [F.min(F.struct(F.xxhash64("id", F.lit(PIVOTS * draw + i)).alias("at"), "id", "n", "place", "parity",
+                            "component")) for i in range(PIVOTS)]
+    crowded = rows.where(F.col("apart") > PIVOTS)
+    pivots = crowded.groupBy("member").agg(F.array(*first).alias("drawn")).select("member", F.explode("drawn").alias("p"))
+    return (crowded.join(pivots, "member")
+            .where((F.col("component") != F.col("p.component")) & can_link("", "p.", percent, words))
+            .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b")).distinct())
+
+
 def linked_components(shared: DataFrame, verify: Callable[[DataFrame], DataFrame], percent: int,
                       words: int) -> DataFrame:
     """(id, component) of all sets that have links, given the rows of :func:`shared_members`.
 
     Each member's region has a pivot, the set in which the member comes first.  Verified
-    links to pivots settle most pairs; then sets outside the component of a region's pivot
-    are compared with the region's sets in other components.  ``verify`` keeps the pairs
-    (a, b) that link.
+    links to pivots settle most pairs.  Regions that stay crowded draw more pivots, and at
+    last the sets outside a region's largest component are compared with those in other
+    components.  ``verify`` keeps the pairs (a, b) that link.
     """
     nearest = shared.groupBy("member").agg(F.min(F.struct(
         (F.col("place") / F.col("n")).alias("far"), "id", "n", "place", "parity")).alias("p"))
-    near = shared.join(nearest, "member")
-    to_pivot = stored(near.where(can_link("", "p.", percent, words)
-                                 & (F.col("id") != F.col("p.id")))
-                      .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
-                      .distinct(), "pairs")
-    links = stored(verify(to_pivot), "links")
+    pairs = stored(shared.join(nearest, "member")
+                   .where(can_link("", "p.", percent, words) & (F.col("id") != F.col("p.id")))
+                   .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
+                   .distinct(), "pairs")
+    links = stored(verify(pairs), "links")
     settled = stored(connected_components(links), "components")
+    rows = _open_regions(shared, settled)
+    for draw in range(ROUNDS):
+        pairs = stored(_pairs_with_pivots(rows, draw, percent, words), "pairs")
+        if pairs.isEmpty():
+            break
+        links = stored(links.union(verify(pairs)), "links")
+        settled = stored(connected_components(links), "components")
+        rows = _open_regions(rows.select(shared.columns), settled)
 
-    of_pivot = settled.select(F.col("id").alias("pivot"), F.col("component").alias("main"))
-    rows = (near.select("member", "id", "n", "place", "parity", F.col("p.id").alias("pivot"))
-            .join(settled, "id", "left").join(of_pivot, "pivot", "left")
-            .withColumn("component", F.coalesce("component", "id"))
-            .withColumn("outside", F.col("component") != F.coalesce("main", "pivot")))
-    rows = stored(rows.select("member", "id", "n", "place", "parity", "component", "outside", "pivot"), "regions")
     others = rows.select("member", *(F.col(c).alias(f"other_{c}") for c in (
         "id", "n", "place", "parity", "component", "outside")))
     rest = (rows.where("outside").join(others, "member")
-            .where((F.col("component") != F.col("other_component")) & (F.col("other_id") != F.col("pivot"))
+            .where((F.col("component") != F.col("other_component"))
                    & (~F.col("other_outside") | (F.col("id") < F.col("other_id")))
                    & can_link("", "other_", percent, words))
             .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
