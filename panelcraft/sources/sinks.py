@@ -8,9 +8,11 @@ instead of being re-evaluated against the new table contents.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import BooleanType, StringType, StructType
 
 from panelcraft.sources.tables import read_location
 
@@ -29,12 +31,17 @@ def _conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def _add_rows(rows: DataFrame, location: str) -> None:
+    rows.write.mode("append").parquet(location)
+
+
 def append_newer(
     spark: SparkSession,
     batch: DataFrame,
     location: str,
     schema: StructType,
     date_col: str = "trade_date",
+    keys=("trade_date", "ticker"),
 ) -> DataFrame:
     """Append the batch rows dated strictly after the table's latest date.
 
@@ -42,11 +49,36 @@ def append_newer(
     the mark is not appended.  An empty or missing table admits every row.  When
     nothing qualifies nothing is written, so a rerun appends nothing.  Write errors
     propagate.  Returns the appended rows.
+
+    The mark is noted in ``<location>_appends`` before the write and again after it.  If
+    a write stopped between the two, the next call goes back to that mark and adds the
+    rows whose ``keys`` are not stored yet.
     """
-    mark = latest_value(read_location(spark, location, schema).select(date_col), date_col)
-    rows = newer_than(_conform(batch, schema), mark, date_col).checkpoint()
+    notes = f"{location.rstrip('/')}_appends"
+    note = (StructType().add("append_id", StringType()).add("mark", schema[date_col].dataType)
+            .add("finished", BooleanType()))
+    stopped = (read_location(spark, notes, note).groupBy("append_id")
+               .agg(F.min("mark").alias("mark"), F.max("finished").alias("finished"))
+               .where(~F.col("finished")).orderBy(F.asc_nulls_first("mark")).collect())
+    table = read_location(spark, location, schema)
+    mark = stopped[0]["mark"] if stopped else latest_value(table.select(date_col), date_col)
+    rows = newer_than(_conform(batch, schema), mark, date_col)
+    if stopped:
+        rows = rows.join(newer_than(table, mark, date_col).select(*keys), list(keys), "left_anti")
+    rows = rows.select(schema.fieldNames()).checkpoint()
+
+    def take_note(append_ids, finished):
+        values = [(i, mark, finished) for i in append_ids]
+        _add_rows(spark.createDataFrame(values, note).coalesce(1), notes)
+
+    open_ids = [r["append_id"] for r in stopped]
     if not rows.isEmpty():
-        rows.write.mode("append").parquet(location)
+        if not open_ids:
+            open_ids = [uuid.uuid4().hex]
+            take_note(open_ids, False)
+        _add_rows(rows, location)
+    if open_ids:
+        take_note(open_ids, True)
     return rows
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from panelcraft.plans import monthly as M
 from panelcraft.plans.jdbc_sync import sync_panel
 from panelcraft.schemas import FEATURES, RAW, SIGNALS
+from panelcraft.sources import sinks
 from panelcraft.sources.sinks import append_new_keys, append_newer, merge_by_key
 from panelcraft.sources.tables import read_location, read_table
 
@@ -42,6 +43,28 @@ def test_missing_table_admits_everything(spark, workdir):
     assert append_newer(spark, batch, table, RAW).count() == 1
 
 
+def test_watermark_append_completes_a_stopped_write(spark, workdir, monkeypatch):
+    table = os.path.join(workdir, "raw")
+    append_newer(spark, spark.createDataFrame([raw_row(FEB, "A")], RAW), table, RAW)
+    batch = spark.createDataFrame([raw_row(FEB, "LATE"), *(raw_row(MAR, t) for t in "ABCD")], RAW)
+    add = sinks._add_rows
+
+    def stop_halfway(rows, location):
+        if location != table:
+            return add(rows, location)
+        add(rows.where(F.col("ticker").isin("A", "B")), location)
+        raise OSError("stopped")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_add_rows", stop_halfway)
+        with pytest.raises(OSError):
+            append_newer(spark, batch, table, RAW)
+    assert keys(append_newer(spark, batch, table, RAW)) == [(MAR, "C"), (MAR, "D")]
+    late = spark.createDataFrame([raw_row(MAR, "E")], RAW)
+    assert append_newer(spark, late, table, RAW).count() == 0
+    assert keys(read_location(spark, table, RAW)) == [(FEB, "A"), *((MAR, t) for t in "ABCD")]
+
+
 def test_key_append_completes_a_partial_write(spark, workdir):
     table = os.path.join(workdir, "raw")
     batch = spark.createDataFrame([raw_row(FEB, t) for t in "ABCD"], RAW)
