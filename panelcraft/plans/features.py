@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelcraft.operators import features as single
 from panelcraft.operators.features import cross_sectional_zscore, series_features, winsorize
 from panelcraft.operators.quality import (
     clean_raw_panel as clean_panel,
@@ -205,13 +206,17 @@ def _frame(spark, root, cols):
     return feature_frame(_clean(spark, root)).select("trade_date", "ticker", *cols)
 
 
+def _winsorized(spark, root):
+    return winsorized_panel(_clean(spark, root))[0]
+
+
 def _frame_sql(cols):
     return f"{S.feature_ctes()} SELECT trade_date, ticker, {', '.join(cols)} FROM z"
 
 
 def forward_returns(spark: SparkSession, root: str) -> DataFrame:
     """Next stored month's raw and winsorized adjusted return per ticker."""
-    return _frame(spark, root, ["target_raw", "target"])
+    return single.forward_returns(_winsorized(spark, root)).select("trade_date", "ticker", "target_raw", "target")
 
 
 FORWARD_RETURNS_SQL = _frame_sql(["target_raw", "target"])
@@ -219,7 +224,7 @@ FORWARD_RETURNS_SQL = _frame_sql(["target_raw", "target"])
 
 def reversal_1m(spark: SparkSession, root: str) -> DataFrame:
     """Previous stored month's winsorized return (sign not flipped)."""
-    return _frame(spark, root, ["rev_1m"])
+    return single.reversal(_winsorized(spark, root)).select("trade_date", "ticker", "rev_1m")
 
 
 REVERSAL_1M_SQL = _frame_sql(["rev_1m"])
@@ -227,7 +232,7 @@ REVERSAL_1M_SQL = _frame_sql(["rev_1m"])
 
 def momentum_features(spark: SparkSession, root: str) -> DataFrame:
     """Six- and twelve-month momentum that skips the latest month."""
-    return _frame(spark, root, ["mom_6m", "mom_12m"])
+    return single.momentum(_winsorized(spark, root)).select("trade_date", "ticker", "mom_6m", "mom_12m")
 
 
 MOMENTUM_FEATURES_SQL = _frame_sql(["mom_6m", "mom_12m"])
@@ -235,7 +240,7 @@ MOMENTUM_FEATURES_SQL = _frame_sql(["mom_6m", "mom_12m"])
 
 def volatility_features(spark: SparkSession, root: str) -> DataFrame:
     """Three- and six-month volatility of the preceding winsorized returns."""
-    return _frame(spark, root, ["vol_3m", "vol_6m"])
+    return single.volatility(_winsorized(spark, root)).select("trade_date", "ticker", "vol_3m", "vol_6m")
 
 
 VOLATILITY_FEATURES_SQL = _frame_sql(["vol_3m", "vol_6m"])
@@ -243,7 +248,7 @@ VOLATILITY_FEATURES_SQL = _frame_sql(["vol_3m", "vol_6m"])
 
 def size_liquidity_features(spark: SparkSession, root: str) -> DataFrame:
     """Log traded value and share volume per row."""
-    return _frame(spark, root, ["log_size", "turnover"])
+    return single.size_liquidity(_clean(spark, root)).select("trade_date", "ticker", "log_size", "turnover")
 
 
 SIZE_LIQUIDITY_FEATURES_SQL = _frame_sql(["log_size", "turnover"])
@@ -364,7 +369,7 @@ def drift_by_month(frame: DataFrame, columns=S.FEATURE_COLUMNS) -> DataFrame:
 
 def feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Monthly level and dispersion of each raw feature over the clean panel."""
-    return drift_by_month(feature_frame(_clean(spark, root)))
+    return drift_by_month(series_features(_winsorized(spark, root)))
 
 
 _DRIFT_LONG = " UNION ALL ".join(

@@ -248,6 +248,43 @@ SELECT trade_date, signal, count(*) AS signals, count(realized_return) AS with_o
 FROM outcomes GROUP BY trade_date, signal"""
 
 
+def portfolio_returns(outcomes: DataFrame) -> DataFrame:
+    """Per published month: the equal-weight realized return of the BUY names beside that
+    of all names, and both compounded over the months so far.
+
+    Names without a known outcome do not count towards the mean; months without any leave
+    the compound return as it was.
+    """
+    buy = F.when(F.col("signal") == "BUY", F.col("realized_return"))
+    months = outcomes.groupBy("trade_date").agg(
+        F.count_if(F.col("signal") == "BUY").alias("buy_names"), F.count(F.lit(1)).alias("all_names"),
+        F.count(buy).alias("buy_known"), F.count("realized_return").alias("all_known"),
+        F.avg(buy).alias("buy_return"), F.avg("realized_return").alias("all_return"))
+    so_far = Window.orderBy("trade_date").rowsBetween(Window.unboundedPreceding, 0)  # one row per month
+
+    def compound(column):
+        return F.coalesce(F.product(1 + F.col(column)).over(so_far), F.lit(1.0)) - 1
+
+    return months.select("*", compound("buy_return").alias("buy_compound"),
+                         compound("all_return").alias("all_compound"))
+
+
+def buy_portfolio_returns(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the BUY signals of the whole universe paid, month by month and compounded."""
+    panel = clean_raw_panel(read_table(spark, root, "market_raw"))
+    return portfolio_returns(realized_outcomes(read_table(spark, root, "universe_signals"), panel))
+
+
+BUY_PORTFOLIO_RETURNS_SQL = _OUTCOMES_CTES.replace("published_signals", "universe_signals") + """,
+months AS (SELECT trade_date, count(*) FILTER (signal = 'BUY') AS buy_names, count(*) AS all_names,
+                  count(realized_return) FILTER (signal = 'BUY') AS buy_known, count(realized_return) AS all_known,
+                  avg(realized_return) FILTER (signal = 'BUY') AS buy_return, avg(realized_return) AS all_return
+           FROM outcomes GROUP BY trade_date)
+SELECT *, coalesce(product(1 + buy_return) OVER (ORDER BY trade_date), 1) - 1 AS buy_compound,
+       coalesce(product(1 + all_return) OVER (ORDER BY trade_date), 1) - 1 AS all_compound
+FROM months"""
+
+
 def buy_turnover(published: DataFrame) -> DataFrame:
     """Per published month: BUY names, and how many are new, kept or dropped
     against the previous published month (the first month has all new)."""

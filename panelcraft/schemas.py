@@ -111,6 +111,7 @@ TABLES = {
     "bar_feed": BAR_FEED,
     "trades": TRADES,
     "published_signals": SIGNALS,
+    "universe_signals": SIGNALS,
     "lineitem": LINEITEM,
     "supplier": SUPPLIER,
     "events": EVENTS,
