@@ -16,35 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import stored
-from panelcraft.llm.set_join import can_link, chosen, common_shingles, how_common, linked, shared_members
-from panelcraft.llm.shingles import mix, shingle_hashes, word_hashes
+from panelcraft.llm.set_join import can_link, chosen, common_shingles, first_members, linked, lists, shared_members
+from panelcraft.llm.shingles import distinct_shingles, mix, text_blocks, word_hashes
 
 LINE = "id long, doc_id long, line int, n int, parity array<long>, first array<long>"
 
 
-def word_lines(text: str | None) -> tuple[np.ndarray, np.ndarray]:
+def word_lines(text: str | bytes | None) -> tuple[np.ndarray, np.ndarray]:
     """Hash of each word, and the line on which it stands."""
-    words, starts = word_hashes(text)
-    ends = np.flatnonzero(np.frombuffer((text or "").encode(), np.uint8) == 10)
-    return words, np.searchsorted(ends, starts)
-
-
-def line_shingles(words: np.ndarray, of_word: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of each line that has words: line numbers and hashes, sorted by both."""
-    if not len(words):
-        return np.zeros(0, np.int64), words
-    whole = of_word[:len(words) - size + 1] == of_word[size - 1:] if len(words) >= size else np.zeros(0, bool)
-    lines, hashes = [of_word[:len(whole)][whole]], [shingle_hashes(words, size)[:len(whole)][whole]]
-    first = np.flatnonzero(np.diff(of_word, prepend=-1))
-    lengths = np.diff(first, append=len(words))
-    for i, n in zip(first[lengths < size], lengths[lengths < size]):
-        lines.append(of_word[i:i + 1])
-        hashes.append(shingle_hashes(words[i:i + n], size))
-    line, found = np.concatenate(lines), np.concatenate(hashes)
-    order = np.lexsort((found, line))
-    line, found = line[order], found[order]
-    new = np.concatenate(([True], (line[1:] != line[:-1]) | (found[1:] != found[:-1])))
-    return line[new], found[new]
+    data = text if isinstance(text, bytes) else (text or "").encode()
+    words, starts = word_hashes(data)
+    return words, np.searchsorted(np.flatnonzero(np.frombuffer(data, np.uint8) == 10), starts)
 
 
 def line_ids(line: np.ndarray, found: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,18 +44,18 @@ def line_parities(found: np.ndarray, begin: np.ndarray, words: int) -> np.ndarra
                      for w in range(words)], axis=1).view(np.int64)
 
 
-def _describe(text: str | None, common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> tuple:
-    """Per line with words: id, number, set size, parities; then its first members, flat,
-    and how many they are."""
-    line, found = line_shingles(*word_lines(text), size)
+def _describe(texts: list[bytes], common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> tuple:
+    """Per line with words: id, its text's number, its own number there, set size, parities;
+    then its first members, flat, and how many they are."""
+    line, found = distinct_shingles(*word_lines(b"\n".join(texts)), size)
     if not len(line):
         return ()
     begin, n, ids = line_ids(line, found)
     parity = line_parities(found, begin, 1).ravel()
-    order = np.lexsort((found, how_common(found, common), line))
-    wanted = n + 1 + (-percent * n) // 100
-    first = found[order][np.arange(len(line)) - np.repeat(begin, n) < np.repeat(wanted, n)]
-    return ids, line[begin], n, parity, first.view(np.int64), wanted
+    first, wanted = first_members(line, found, n, common, percent)
+    lines_before = np.cumsum([0] + [t.count(b"\n") + 1 for t in texts])
+    of_text = np.searchsorted(lines_before, line[begin], "right") - 1
+    return ids, of_text, line[begin] - lines_before[of_text], n, parity, first, wanted
 
 
 def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -87,17 +69,15 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held = [(doc_id.as_py(), d) for doc_id, text in zip(batch["doc_id"], batch["text"])
-                    if (d := _describe(text.as_py(), common.value, size, percent))]
-            if not held:
-                continue
-            ids, line, n, parity, first, wanted = (np.concatenate(c) for c in zip(*(d for _, d in held)))
-            doc_ids = np.repeat([i for i, _ in held], [len(d[0]) for _, d in held])
-            lists = [pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(k))), pa.int32()), pa.array(v))
-                     for k, v in ((np.ones(len(ids), np.int64), parity), (wanted, first))]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(ids), pa.array(doc_ids, pa.int64()), pa.array(line, pa.int32()), pa.array(n, pa.int32()), *lists],
-                ["id", "doc_id", "line", "n", "parity", "first"])
+            doc_ids, at = batch["doc_id"].to_numpy(zero_copy_only=False), 0
+            for texts in text_blocks(batch["text"].to_pylist()):
+                if described := _describe(texts, common.value, size, percent):
+                    ids, of_text, line, n, parity, first, wanted = described
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(ids), pa.array(doc_ids[at + of_text], pa.int64()), pa.array(line, pa.int32()),
+                         pa.array(n, pa.int32()), lists(parity, np.ones(len(ids), np.int64)), lists(first, wanted)],
+                        ["id", "doc_id", "line", "n", "parity", "first"])
+                at += len(texts)
 
     lines = stored(docs.mapInArrow(describe, LINE), "lines")
     place = F.struct("doc_id", "line")
@@ -135,7 +115,7 @@ def fetch_lines(docs: DataFrame, size: int) -> DataFrame:
         for batch in batches:
             ids, members = [], []
             for text, chosen_lines in zip(batch["text"], batch["lines"]):
-                line, found = line_shingles(*word_lines(text.as_py()), size)
+                line, found = distinct_shingles(*word_lines(text.as_py()), size)
                 begin, n, own = line_ids(line, found)
                 for k in np.flatnonzero(np.isin(line[begin], chosen_lines.as_py())):
                     ids.append(int(own[k]))

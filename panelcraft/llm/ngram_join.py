@@ -13,21 +13,36 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import stored
 from panelcraft.llm.set_join import (
-    chosen, common_shingles, first_members, linked, linked_components, may_link, parities, profile,
+    chosen, common_shingles, first_members, linked, linked_components, lists, may_link, parities, profiles,
     shared_members)
-from panelcraft.llm.shingles import shingle_set
+from panelcraft.llm.shingles import shingle_set, text_blocks, text_shingles
 
 
 #: Words of 64 parities kept of each document's shingle set.
 PARITY_WORDS = 4
 
 
+def _describe(texts: list[bytes], common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> pa.StructArray:
+    """Per text: the size of its shingle set, a digest of the set, its profile, parities and first members."""
+    of_text, found = text_shingles(texts, size)
+    n = np.bincount(of_text, minlength=len(texts))
+    ends = np.cumsum(n)
+    digests = [hashlib.blake2b(found[e - k:e], digest_size=16).digest() for e, k in zip(ends, n)]
+    parity = parities(of_text, found, len(texts), PARITY_WORDS)
+    return pa.StructArray.from_arrays([
+        pa.array(n, pa.int32()), pa.array(digests, pa.binary()),
+        pa.array(profiles(of_text, found, len(texts)), pa.binary()),
+        lists(parity.ravel(), np.full(len(texts), PARITY_WORDS)),
+        lists(*first_members(of_text, found, n, common, percent))], ["n", "digest", "profile", "parity", "first"])
+
+
 def _documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: the size of its shingle set, a digest of the set, its first members."""
     shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.select("text"), size))
@@ -35,15 +50,11 @@ def _documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     @F.arrow_udf("n int, digest binary, profile binary, parity array<long>, first array<long>")
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
-            sets = [shingle_set(t.as_py(), size) for t in batch]
-            yield pa.StructArray.from_arrays([
-                pa.array([len(s) for s in sets], pa.int32()),
-                pa.array([hashlib.blake2b(s, digest_size=16).digest() for s in sets], pa.binary()),
-                pa.array([profile(s) for s in sets], pa.binary()),
-                pa.array([parities(s, PARITY_WORDS) for s in sets], pa.list_(pa.int64())),
-                pa.array([first_members(s, shared.value, percent).view("int64") for s in sets],
-                         pa.list_(pa.int64()))], ["n", "digest", "profile", "parity", "first"])
+            rows = [_describe(block, shared.value, size, percent) for block in text_blocks(batch.to_pylist())]
+            yield pa.concat_arrays(rows) if rows else pa.array([], described)
 
+    described = pa.struct([("n", pa.int32()), ("digest", pa.binary()), ("profile", pa.binary()),
+                           ("parity", pa.list_(pa.int64())), ("first", pa.list_(pa.int64()))])
     return docs.select(F.col("doc_id").alias("id"), describe("text").alias("s")).select("id", "s.*")
 
 

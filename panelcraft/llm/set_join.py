@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import connected_components, stored
-from panelcraft.llm.shingles import shingle_set
+from panelcraft.llm.shingles import in_groups, text_blocks, text_shingles
 
 #: Shingles whose number of texts decides their place; all rarer ones tie and go by hash.
 #: It only affects speed: the join is exact under any common order.
@@ -42,8 +42,8 @@ def common_shingles(texts: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray
 
         held, size_held = [], 0
         for batch in batches:
-            for text in batch[0]:
-                held.append(shingle_set(text.as_py(), size))
+            for texts in text_blocks(batch[0].to_pylist()):
+                held.append(text_shingles(texts, size)[1])
                 size_held += len(held[-1])
                 if size_held >= BLOCK_SHINGLES:
                     yield block()
@@ -67,16 +67,29 @@ def how_common(members: np.ndarray, common: tuple[np.ndarray, np.ndarray]) -> np
     return np.where(shingles[at] == members, counts[at], 0)
 
 
-def first_members(members: np.ndarray, common: tuple[np.ndarray, np.ndarray], percent: int) -> np.ndarray:
-    """The members, rare ones first, among which any linked set shares one."""
-    n = len(members)
-    return members[np.lexsort((members, how_common(members, common)))[:n + 1 + (-percent * n) // 100]]
+def first_members(group: np.ndarray, found: np.ndarray, n: np.ndarray, common: tuple[np.ndarray, np.ndarray],
+                  percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """The members of each set, rare ones first, among which any linked set shares one: all in
+    one array, and how many are of each set.  ``group`` and ``found`` are the sets' numbers and
+    members, sorted by both, and ``n`` their sizes.  Members in 65,535 texts or more tie."""
+    counts = np.minimum(how_common(found, common), (1 << 16) - 1).astype(np.uint16)
+    order = in_groups(group, np.argsort(counts, kind="stable"))
+    wanted = np.where(n > 0, n + 1 + (-percent * n) // 100, 0)
+    place = np.arange(len(found)) - np.repeat(np.cumsum(n) - n, n)
+    return found[order][place < np.repeat(wanted, n)].view(np.int64), wanted
 
 
-def parities(members: np.ndarray, words: int) -> np.ndarray:
-    """Which of 64 * ``words`` groups of hashes hold an odd number of members, as bits."""
-    groups = np.bincount((members >> np.uint64(32)).astype(np.int64) % (64 * words), minlength=64 * words)
-    return np.packbits((groups & 1).astype(np.uint8)).view(np.int64)
+def parities(group: np.ndarray, found: np.ndarray, sets: int, words: int) -> np.ndarray:
+    """For each of ``sets`` sets, which of 64 * ``words`` groups of hashes hold an odd number
+    of its members, as bits."""
+    hashed = ((found >> np.uint64(32)) % np.uint64(64 * words)).astype(np.int64)
+    counts = np.bincount(group * (64 * words) + hashed, minlength=sets * 64 * words)
+    return np.packbits((counts & 1).astype(np.uint8).reshape(sets, -1), axis=1).view(np.int64)
+
+
+def lists(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
+    """``values`` cut into lists of the given lengths."""
+    return pa.ListArray.from_arrays(pa.array(np.concatenate(([0], np.cumsum(lengths))), pa.int32()), pa.array(values))
 
 
 def can_link(x: str, y: str, percent: int, words: int) -> Column:
@@ -171,10 +184,10 @@ def linked_components(shared: DataFrame, verify: Callable[[DataFrame], DataFrame
     return settled
 
 
-def profile(members: np.ndarray) -> bytes:
-    """How many members have each leading byte: 256 counts, of one byte each if they fit."""
-    counts = np.bincount((members >> np.uint64(56)).astype(np.int64), minlength=256)
-    return counts.astype(np.uint8 if counts.max() < 256 else np.uint32).tobytes()
+def profiles(group: np.ndarray, found: np.ndarray, sets: int) -> list[bytes]:
+    """How many members of each set have each leading byte: 256 counts, of one byte each if they fit."""
+    counts = np.bincount(group * 256 + (found >> np.uint64(56)).astype(np.int64), minlength=256 * sets)
+    return [c.astype(np.uint8 if c.max() < 256 else np.uint32).tobytes() for c in counts.reshape(sets, 256)]
 
 
 def may_link(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
