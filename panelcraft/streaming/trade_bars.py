@@ -1,11 +1,10 @@
 """Monthly trade bars kept current as prints arrive.
 
-Prints are read as a file stream in arrival order.  Copies of a trade_id are
-dropped with streaming deduplication bounded by a watermark on the arrival time
-(copies of a print are identical, so they share it; the watermark needs a
-zoned timestamp, so the stored local arrival time is cast for it), and the bars are a
-stateful aggregation keyed by (symbol, month of ts) with no event-time
-watermark: a print counts in its own month however late it arrives.
+Prints are read as a file stream.  Copies of a trade_id are dropped by streaming
+deduplication, and the bars are a stateful aggregation keyed by (symbol, month of ts).
+Neither has a watermark: a print counts once and in its own month, however late it or a
+copy of it arrives.  The state therefore keeps every trade_id, spread over the shuffle
+partitions; for long histories let the session hold it on disk (the RocksDB state store).
 
 Each micro-batch emits the full new state of every bar it touched (update
 mode).  The sink writes those rows as one partition per batch id, with dynamic
@@ -24,12 +23,9 @@ from panelcraft.schemas import TRADES
 BAR_COLUMNS = ["symbol", "trade_date", "open", "high", "low", "close", "volume", "trade_count"]
 
 
-def streaming_bars(prints: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
+def streaming_bars(prints: DataFrame) -> DataFrame:
     """Streaming plan: dedupe prints by trade_id, aggregate monthly bars."""
-    trades = (prints.where(F.col("price").isNotNull())
-              .withColumn("_arrival", F.col("received_at").cast("timestamp"))
-              .withWatermark("_arrival", dedup_delay)
-              .dropDuplicatesWithinWatermark(["trade_id"]))
+    trades = prints.where(F.col("price").isNotNull()).dropDuplicates(["trade_id"])
     first = F.min(F.struct("ts", "trade_id", F.col("price").alias("p")))
     last = F.max(F.struct("ts", "trade_id", F.col("price").alias("p")))
     return (trades.groupBy("symbol", period_start(F.col("ts"), "month").alias("trade_date"))
@@ -39,7 +35,7 @@ def streaming_bars(prints: DataFrame, dedup_delay: str = "1 day") -> DataFrame:
 
 
 def run_trade_bars(spark: SparkSession, landing: str, bars_location: str, checkpoint: str,
-                   files_per_batch: int = 1, dedup_delay: str = "1 day", available_now: bool = True):
+                   files_per_batch: int = 1, available_now: bool = True):
     """Run the bar stream; with ``available_now`` it stops when caught up."""
     prints = (spark.readStream.schema(TRADES)
               .option("maxFilesPerTrigger", files_per_batch)
@@ -55,7 +51,7 @@ def run_trade_bars(spark: SparkSession, landing: str, bars_location: str, checkp
         finally:
             session.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
 
-    writer = (streaming_bars(prints, dedup_delay).writeStream.outputMode("update")
+    writer = (streaming_bars(prints).writeStream.outputMode("update")
               .foreachBatch(upsert).option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     query = writer.start()

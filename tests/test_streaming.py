@@ -39,12 +39,15 @@ def test_trade_bars_restart_late_prints_and_copies(spark, workdir):
     second = [print_row(4, "A", t(1, 9), 9.0, 2, dt.datetime(2024, 2, 1, 9)),
               print_row(2, "A", t(3, 10), 12.0, 1, t(3, 10)),
               print_row(5, "A", dt.datetime(2024, 2, 5, 9), 20.0, 3, dt.datetime(2024, 2, 5, 9))]
+    # A file held back for a month: a print never seen before, and a copy.
+    third = [print_row(6, "C", t(4, 9), 7.0, 1, t(4, 9)), print_row(1, "A", t(2, 10), 10.0, 5, t(2, 10))]
     land(spark, first, TRADES, landing, "p1", 1.6e9)
     run_trade_bars(spark, landing, bars, ckpt)
     land(spark, second, TRADES, landing, "p2", 1.6e9 + 60)
     run_trade_bars(spark, landing, bars, ckpt)
+    land(spark, third, TRADES, landing, "p3", 1.6e9 + 120)
     run_trade_bars(spark, landing, bars, ckpt)
-    expected = resample_prints(spark.createDataFrame(first + second, TRADES))
+    expected = resample_prints(spark.createDataFrame(first + second + third, TRADES))
     got = sorted(map(tuple, current_bars(spark, bars).collect()))
     assert got == sorted(map(tuple, expected.collect()))
     jan = [r for r in got if r[0] == "A" and r[1] == dt.date(2024, 1, 1)][0]
