@@ -99,8 +99,9 @@ def records_from_bars(bars: DataFrame, securities: DataFrame, latest_only: bool
 
 
 def short_history(bars: DataFrame, min_bars: int = 2) -> DataFrame:
-    """Symbols with fewer than ``min_bars`` complete bars, with their bar count."""
-    return (bars.groupBy("symbol").agg(F.count(F.lit(1)).alias("bars"))
+    """Symbols with fewer than ``min_bars`` complete bars, with the number of those.
+    ``bars`` holds the incomplete ones too, so a symbol that has no other is reported."""
+    return (bars.groupBy("symbol").agg(F.count_if(bar_is_complete()).alias("bars"))
             .where(F.col("bars") < min_bars)
             .withColumn("reason", F.lit("short_history"))
             .select("symbol", "reason", "bars"))

@@ -88,15 +88,15 @@ def wide_frame_delta(spark: SparkSession, root: str) -> DataFrame:
 
     Symbols skipped for having fewer than two complete bars are logged.
     """
-    bars = B.complete_bars(B.unpivot_wide_bars(_wide(spark, root)))
+    bars = B.unpivot_wide_bars(_wide(spark, root))
     for row in R.short_history(bars).collect():
         log.warning("wide frame: skipped %s (%s, %d complete bars)", row["symbol"], row["reason"], row["bars"])
-    return R.records_from_bars(bars, read_table(spark, root, "securities"))
+    return R.records_from_bars(B.complete_bars(bars), read_table(spark, root, "securities"))
 
 
 def wide_frame_skipped(spark: SparkSession, root: str) -> DataFrame:
     """Symbols of the wide download skipped for having under two complete bars."""
-    return R.short_history(B.complete_bars(B.unpivot_wide_bars(_wide(spark, root))))
+    return R.short_history(B.unpivot_wide_bars(_wide(spark, root)))
 
 
 def _delta_sql(bars_cte: str) -> str:
@@ -189,13 +189,13 @@ SELECT symbol, CAST(recency AS INTEGER) AS recency, trade_date, {_FIELDS} FROM r
 def monthly_delta(spark: SparkSession, root: str) -> DataFrame:
     """One raw record per symbol from the newest delivery, keyed by ISIN.
 
-    The universe symbols the delivery cannot turn into a record are counted
-    per reason and logged (see :func:`rejected_symbols` for the rows).
+    The universe symbols the delivery cannot turn into a record are logged with the
+    reason (see :func:`rejected_symbols` for the rows).
     """
     securities = read_table(spark, root, "securities")
     rejected = R.rejected_symbols(B.newest_delivery(_feed(spark, root)), securities)
-    for row in rejected.groupBy("reason").count().collect():
-        log.warning("newest delivery: %d symbols rejected (%s)", row["count"], row["reason"])
+    for row in rejected.toLocalIterator():
+        log.warning("newest delivery: rejected %s (%s, %d complete bars)", row["symbol"], row["reason"], row["bars"])
     return R.records_from_bars(_newest_bars(spark, root), securities)
 
 

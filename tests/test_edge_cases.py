@@ -51,6 +51,12 @@ def test_short_history_is_rejected_not_failed(spark):
     assert [(r["symbol"], r["reason"], r["bars"]) for r in rejected] == [("S", "short_history", 1)]
 
 
+def test_short_history_counts_symbols_without_complete_bars(spark):
+    feed = spark.createDataFrame([bar_row("N", 0, 10.0, 10.0, open_=None), bar_row("A", 0, 1.0, 1.0),
+                                  bar_row("A", 1, 2.0, 2.0)], BAR_FEED)
+    assert [tuple(r) for r in R.short_history(feed).collect()] == [("N", "short_history", 0)]
+
+
 def _raw(spark, rows):
     return spark.createDataFrame(rows, RAW)
 
