@@ -1,9 +1,9 @@
 """Removal of lines that repeat an earlier line, exactly or nearly.
 
 An exact set-similarity join over the lines of all documents.  A line is the set of its
-five-word shingles; with the shingles in order of rarity, lines that match share one among
-their first few, and sizes and places bound the overlap that is still possible.  Candidates
-are verified by their Jaccard similarity, and of two matching lines the later one goes.
+words; with the words in order of rarity, lines that match share one among their first few,
+and sizes and places bound the overlap that is still possible.  Candidates are verified by
+their Jaccard similarity, and of two matching lines the later one goes.
 """
 
 from __future__ import annotations
@@ -58,11 +58,12 @@ def _describe(texts: list[bytes], common: tuple[np.ndarray, np.ndarray], size: i
     return ids, of_text, line[begin] - lines_before[of_text], n, parity, first, wanted
 
 
-def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def repeated_lines(docs: DataFrame, size: int = 1, percent: int = 80) -> DataFrame:
     """(doc_id, line) of every line that matches an earlier one; lines count from 0.
 
     Lines come in order of doc_id and their place.  They match when the Jaccard similarity
-    of their shingle sets is at least ``percent`` / 100; lines without words match nothing.
+    of their sets of words (of shingles, if ``size`` is above 1) is at least ``percent`` / 100;
+    lines without words match nothing.
     """
     docs = docs.select("doc_id", "text").where("text is not null and doc_id is not null")
     common = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.select("text"), size))
@@ -84,7 +85,8 @@ def repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     sets = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line", "n", "parity", "first")).alias("s"))
                   .select("id", F.struct("s.doc_id", "s.line").alias("at"), "s.n", "s.parity", "s.first"), "sets")
     earliest = sets.select("id", "at")
-    shared = stored(shared_members(sets, sets).join(earliest, "id"), "shared")
+    near = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1))  # smaller sets match only equal ones
+    shared = shared_members(near, near, "at")
 
     pivots = shared.groupBy("member").agg(F.min(F.struct("at", "id", "n", "place", "parity")).alias("p"))
     to_first = (shared.join(pivots, "member")
@@ -137,7 +139,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, earliest: DataFrame, size: int,
     return linked(pairs, sets, percent).select("a").distinct()
 
 
-def without_repeated_lines(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+def without_repeated_lines(docs: DataFrame, size: int = 1, percent: int = 80) -> DataFrame:
     """Per document the struct ``doc`` of its columns and the struct ``lines``: ``text``
     without the lines that match an earlier line, and the counts ``kept`` and ``removed``.
 

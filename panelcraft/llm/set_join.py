@@ -112,12 +112,13 @@ def chosen(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     return df.join(F.broadcast(ids) if few else ids, column)
 
 
-def shared_members(sets: DataFrame, parity: DataFrame) -> DataFrame:
+def shared_members(sets: DataFrame, parity: DataFrame, *others: str) -> DataFrame:
     """Rows (member, place, id, n, parity) for the members that several sets have among
-    their first.  ``sets`` has id, n and first (array of members), ``parity`` id and parity."""
+    their first.  ``sets`` has id, n and first (array of members), ``parity`` id and parity,
+    and any ``others`` of its columns that the rows shall have too."""
     rows = sets.select("id", "n", F.posexplode("first").alias("place", "member")).repartition("member")
     several = rows.groupBy("member").agg(F.count("*").alias("sets")).where("sets > 1").select("member")
-    return stored(rows.join(several, "member").join(parity.select("id", "parity"), "id"), "shared")
+    return stored(rows.join(several, "member").join(parity.select("id", "parity", *others), "id"), "shared")
 
 
 def _open_regions(shared: DataFrame, settled: DataFrame) -> DataFrame:

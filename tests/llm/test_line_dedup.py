@@ -5,9 +5,8 @@ import random
 from panelcraft.llm.line_dedup import drop_repeated_lines, without_repeated_lines
 
 
-def _set(line, size=5):
-    words = line.lower().split()
-    return {tuple(words[i:i + size]) for i in range(max(1, len(words) - size + 1))} if words else set()
+def _set(line):
+    return set(line.lower().split())
 
 
 def _expected(texts):
@@ -51,3 +50,12 @@ def test_filter_keeps_columns(spark):
     assert kept.columns == docs.columns
     assert {r.doc_id: r.text for r in kept.collect()} == {1: f"{line}\nown words", 3: "new", 4: None}
     assert drop_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_short_lines_with_a_changed_word_match(spark):
+    texts = {1: "all rights reserved by the owners of this site since 1998\na b c d",
+             2: "all rights reserved by the owners of this site since 2004\na b c d e\na b c",
+             3: "all rights waived by the makers of this site since 2004"}
+    docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
+    kept = {r.doc.doc_id: r.lines.text for r in without_repeated_lines(docs).collect()}
+    assert kept == {1: texts[1], 2: "a b c", 3: texts[3]}
