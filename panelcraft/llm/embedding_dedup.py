@@ -2,7 +2,9 @@
 
 A tree splits the vectors by random directions at the median, again and again; vectors near
 a split go to both sides.  Vectors are compared only within leaves, by exact cosine, over
-many trees, so a similar pair is missed only if every tree separates it.
+many trees, so a similar pair is missed only if every tree separates it.  Vectors that no
+split can part stay in one large leaf; it is cut into blocks, and each pair of blocks is
+compared on its own, by another task if need be.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ TREES = 8
 LEAF = 500
 #: How far from a split a unit vector still goes to both sides.
 SPILL = 0.03
-BLOCK = 1000
+#: Vectors, about, in each block of a large leaf.
+BLOCK = 2000
 
 
 def unit_vector(vector: str | Column) -> Column:
@@ -76,38 +79,62 @@ def leaves(tree, vectors: np.ndarray) -> list[np.ndarray]:
     return found
 
 
+def _forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (rows, columns) that connect what the symmetric matrix ``linked`` connects."""
+    parent, left = np.full(len(linked), -1), np.ones(len(linked), bool)
+    for start in range(len(linked)):
+        if not left[start]:
+            continue
+        left[start], reached = False, [start]
+        while reached:
+            at = reached.pop()
+            new = np.flatnonzero(linked[at] & left)
+            parent[new], left[new] = at, False
+            reached.extend(new.tolist())
+    child = np.flatnonzero(parent >= 0)
+    return parent[child], child
+
+
 def _compare(least: float):
-    """Within a leaf: how many vectors each one links to, and links that connect them.  A pair
-    that meets in several leaves counts only in the first that both are in."""
-    def links(leaf: pd.DataFrame) -> pd.DataFrame:
-        leaf = leaf.sort_values("id", ignore_index=True)
-        x = np.stack([np.frombuffer(v, np.float64) for v in leaf["unit"]])
-        ids, copies, here = leaf["id"].to_numpy(), leaf["copies"].to_numpy(), leaf["leaf"].iloc[0]
-        of = [set(v) for v in leaf["leaves"]]
-        n, parent, pairs = np.zeros(len(x), np.int64), list(range(len(x))), []
-
-        def root(i: int) -> int:
-            while parent[i] != i:
-                parent[i] = i = parent[parent[i]]
-            return i
-
-        for start in range(0, len(x), BLOCK):
-            for i, j in zip(*np.nonzero(x[start:start + BLOCK] @ x.T >= least)):
-                i += start
-                if i < j:
-                    if (a := root(i)) != (b := root(j)):
-                        parent[b] = a
-                        pairs.append((ids[i], ids[j]))
-                    if min(of[i] & of[j]) == here:
-                        n[i] += copies[j]
-                        n[j] += copies[i]
+    """Within a pair of blocks of a leaf: how many vectors each one links to, and links that
+    connect them.  A pair that meets in several leaves counts only in the first that both are in."""
+    def links(pair: pd.DataFrame) -> pd.DataFrame:
+        pair = pair.sort_values("id", ignore_index=True)
+        x = np.stack([np.frombuffer(v, np.float64) for v in pair["unit"]])
+        ids, copies, block = (pair[c].to_numpy() for c in ("id", "copies", "block"))
+        linked = x @ x.T >= least
+        linked |= linked.T
+        np.fill_diagonal(linked, False)
+        if pair["low"].iloc[0] != pair["high"].iloc[0]:
+            linked &= block[:, None] != block  # pairs within a block are compared on their own
+        a, b = _forest(linked)
+        # One leaf of each tree at a time: pairs that met in an earlier leaf are counted there.
+        here, earlier = pair["leaf"].iloc[0], {}
+        for i, own in enumerate(pair["leaves"]):
+            for leaf in own:
+                if leaf < here:
+                    earlier.setdefault(leaf, []).append(i)
+        for met in earlier.values():
+            linked[np.ix_(met, met)] = False
+        n = linked @ copies
         counted = np.flatnonzero(n)
-        return pd.DataFrame({"id": [*ids[counted], *(p[0] for p in pairs)],
-                             "other": pd.array([*[None] * len(counted), *(p[1] for p in pairs)], "Int64"),
-                             "n": [*n[counted], *[0] * len(pairs)]})
+        return pd.DataFrame({"id": np.concatenate((ids[counted], ids[a])),
+                             "other": pd.array([*[None] * len(counted), *ids[b]], "Int64"),
+                             "n": np.concatenate((n[counted], np.zeros(len(a), np.int64)))})
     return links
 
 
+def _block_pairs(sorted_in: DataFrame) -> DataFrame:
+    """The vectors of each leaf once for every pair of blocks (``low``, ``high``) that theirs is in."""
+    in_leaves = sorted_in.select("*", F.explode("leaves").alias("leaf"))
+    sizes = in_leaves.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    return (in_leaves.join(F.broadcast(sizes), "leaf").withColumn("block", block)
+            .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with"))
+            .drop("with", "blocks"))
+
+
 def near_duplicates(vectors: DataFrame, least: float = 0.95, seed: int = 4) -> DataFrame:
     """Per row of ``vectors`` (vec_id, embedding): ``n_links``, the other vectors of cosine
     ``least`` or more that were found; ``component_id``, the smallest vec_id reachable by
@@ -139,8 +166,8 @@ def near_duplicates(vectors: DataFrame, least: float = 0.95, seed: int = 4) -> D
                     leaf += 1
             yield pa.array(found, pa.list_(pa.int32()))
 
-    sorted_in = distinct.select("id", "unit", "copies", places("unit").alias("leaves"))
-    compared = stored(sorted_in.select("*", F.explode("leaves").alias("leaf")).groupBy("leaf").applyInPandas(
+    sorted_in = stored(distinct.select("id", "unit", "copies", places("unit").alias("leaves")), "leaves")
+    compared = stored(_block_pairs(sorted_in).groupBy("leaf", "low", "high").applyInPandas(
         _compare(least), "id long, other long, n long"), "links")
     counts = compared.where("other is null").groupBy("id").agg(F.sum("n").alias("n"))
     groups = connected_components(compared.where("other is not null").select(

@@ -37,3 +37,27 @@ def test_chain_is_one_group(spark):
     rows = [(i, [math.cos(a), math.sin(a)]) for i, a in enumerate(angles)]
     got = near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == {0: (1, 0), 1: (1, 0), 2: (2, 0), 3: (0, 3)}
+
+
+def test_large_group_is_compared_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "BLOCK", 100)
+    monkeypatch.setattr(embedding_dedup, "LEAF", 60)
+    sizes = spark.sparkContext.accumulator(0)
+    compare = embedding_dedup._compare
+
+    def watched(least):
+        links = compare(least)
+
+        def count_large(rows):
+            sizes.add(int(len(rows) > 300))
+            return links(rows)
+        return count_large
+
+    monkeypatch.setattr(embedding_dedup, "_compare", watched)
+    rng = np.random.default_rng(1)
+    x = np.concatenate([rng.standard_normal(64) + 0.1 * rng.standard_normal((900, 64)), rng.standard_normal((100, 64))])
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    got = {r.vec_id: r for r in near_duplicates(df).collect()}
+    assert all(got[i].n_links == 899 and got[i].component_id == 0 for i in range(900))
+    assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 1000))
+    assert sizes.value == 0
