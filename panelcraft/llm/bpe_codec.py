@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import unicodedata
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 import regex
@@ -33,8 +34,7 @@ def normalise(text: str) -> str:
 
 
 class Codec:
-    """Encodes and decodes with one tokenizer.  ``pieces(text)`` gives, word by word,
-    (token count, identifiers joined by spaces, vocabulary strings joined by spaces)."""
+    """Encodes and decodes with one tokenizer.  ``pieces(text)`` gives the identifiers word by word."""
 
     def __init__(self, spec: dict):
         self.ranks = {pair: i for i, pair in enumerate(spec["merges"])}
@@ -45,29 +45,34 @@ class Codec:
         self.words = regex.compile(WORDS).findall
         self.cache = WordCache(self._word)
 
-    def _word(self, word: str) -> tuple[int, str, str]:
+    def _word(self, word: str) -> tuple[int, ...]:
         symbols = [self.of_byte[b] for b in word.encode()]
         symbols[-1] += WORD_END
         merge_symbols(symbols, self.ranks)
-        tokens = [s for s in symbols if s is not None and s in self.vocab]
-        return len(tokens), " ".join(str(self.vocab[t]) for t in tokens), " ".join(tokens)
+        return tuple(self.vocab[s] for s in symbols if s is not None and s in self.vocab)
 
-    def pieces(self, text: str) -> list[tuple[int, str, str]]:
+    def pieces(self, text: str) -> list[tuple[int, ...]]:
         if not self.cut or not self.cut.search(text):
             return list(map(self.cache.__getitem__, self.words(normalise(text))))
         found, at = [], 0
         for m in self.cut.finditer(text):
             found += map(self.cache.__getitem__, self.words(normalise(text[at:m.start()])))
-            found.append((1, str(self.special[m[0]]), m[0]))
+            found.append((self.special[m[0]],))
             at = m.end()
         return found + list(map(self.cache.__getitem__, self.words(normalise(text[at:]))))
 
     def encode(self, text: str) -> list[int]:
-        return [int(i) for _, ids, _ in self.pieces(text) for i in ids.split()]
+        return list(chain.from_iterable(self.pieces(text)))
 
     def decode(self, ids: list[int]) -> str:
         """The vocabulary strings of ``ids``, joined by spaces, word-end marks included."""
-        return " ".join(self.strings[i] for i in ids)
+        return " ".join(map(self.strings.__getitem__, ids))
+
+    def digests(self, text: str) -> tuple[int, str, str]:
+        """Token count, and the SHA-256 of the identifiers and of the text decoded from them."""
+        ids = self.encode(text)
+        written, decoded = " ".join(map(str, ids)), self.decode(ids)
+        return len(ids), *(hashlib.sha256(t.encode()).hexdigest() for t in (written, decoded))
 
 
 def encode(text: str | Column, tokenizer: str) -> Column:
@@ -102,17 +107,11 @@ def round_trip(text: str | Column, tokenizer: str) -> Column:
     the identifiers (decimal, joined by spaces) and of the decoded text.  Null is empty."""
     spec = read_tokenizer(tokenizer)
 
-    def digest(parts) -> str:
-        return hashlib.sha256(" ".join(p for p in parts if p).encode()).hexdigest()
-
     @F.arrow_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
     def digest_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         codec = Codec(spec)
         for batch in batches:
-            rows = []
-            for text in batch:
-                counts, ids, strings = zip(*codec.pieces(text.as_py() or "") or [(0, "", "")])
-                rows.append((sum(counts), digest(ids), digest(strings)))
+            rows = [codec.digests(text.as_py() or "") for text in batch]
             n, ids, strings = zip(*rows) if rows else ((), (), ())
             yield pa.StructArray.from_arrays(
                 [pa.array(n, pa.int64()), pa.array(ids, pa.string()), pa.array(strings, pa.string())],

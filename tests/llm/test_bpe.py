@@ -57,6 +57,13 @@ def test_columns_handle_null_and_empty(spark):
     assert digests[1].r.n_tokens == 0 and digests[1].r.ids_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_decoded_digest_comes_from_identifiers():
+    codec = bpe_codec.Codec(read_tokenizer(tokenizer_file("word_bpe_49k.json")))
+    ids = codec.encode("two words")
+    codec.strings = {**codec.strings, ids[0]: "other"}
+    assert codec.digests("two words")[2] == hashlib.sha256(b"other words</w>").hexdigest()
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "text string")
     assert df.select(bpe_codec.round_trip("text", tokenizer_file("word_bpe_49k.json"))).count() == 0

@@ -10,5 +10,6 @@ def test_stages(spark, data_dir):
         docs = stage(spark, docs, root)
         assert docs.dtypes == first.dtypes
     final = corpus_pipeline.run(spark, root)
-    assert final.columns == ["doc_id", "lang", "source", "token_ids"]
+    assert final.columns == ["doc_id", "lang", "source", "token_ids", "decoded"]
+    assert final.where("decoded is null or size(split(decoded, ' ')) < size(token_ids)").count() == 0
     assert first.count() * 0.5 < final.count() < first.count()
