@@ -146,10 +146,10 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Documents written in a language the model knows; columns unchanged.
+    """Documents for which the model names a language; columns unchanged.
 
-    Learns from the documents' own labels.  Texts that are null or hold no letter go; if no
-    document is labelled, every text with a letter stays.
+    Learns from the documents' own labels.  Texts that are null or hold no letter go.  Every
+    other text stays, as the model names the nearest language it knows even for an unknown one.
     """
     model = fit(docs)
     if not model[0]:
