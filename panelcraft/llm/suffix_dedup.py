@@ -179,7 +179,7 @@ def _window_lists(least: int, ranges: int):
     """A shard's different windows as sorted lists of hashes, one for each range of hashes."""
     def run(pieces: pa.Table) -> pa.Table:
         windows = np.unique(_Shard(pieces, least).windows()[1])
-        cuts = np.searchsorted(windows, np.arange(1, ranges, dtype=np.uint64) * np.uint64(2 ** 64 // ranges))
+        cuts = np.searchsorted(windows, np.arange(1, ranges, dtype=np.uint64) * np.uint64((2 ** 64 - 1) // ranges))
         return pa.table({"shard": pa.array([pieces["shard"][0].as_py()] * ranges, pa.int32()),
                          "part": pa.array(np.arange(ranges, dtype=np.int32)),
                          "windows": pa.array([part.tobytes() for part in np.split(windows, cuts)], pa.binary())})

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from panelcraft.llm import suffix_dedup as S
 
@@ -42,8 +43,9 @@ def check(spark, texts, least):
     assert all(r.n_bytes == len(r.kept) + sum(s.end - s.start for s in r.removed) for r in rows)
 
 
-def test_documents_match_a_count(spark, monkeypatch):
-    monkeypatch.setattr(S, "SHARD_BYTES", 4000)
+@pytest.mark.parametrize("shard_bytes", [4000, 2_000_000])
+def test_documents_match_a_count(spark, monkeypatch, shard_bytes):
+    monkeypatch.setattr(S, "SHARD_BYTES", shard_bytes)
     monkeypatch.setattr(S, "MARK", 10)
     rng = random.Random(6)
     passages = ["".join(rng.choices("abcdefgh é日\n", k=rng.randrange(20, 160))) for _ in range(12)]
