@@ -13,8 +13,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import accumulate
-from typing import NamedTuple
+from itertools import accumulate, chain
 
 import numpy as np
 import pandas as pd
@@ -37,48 +36,47 @@ _BLOCK = pa.schema([("docs", pa.list_(_DOC)), ("links", pa.binary()), ("pairs",
                     ("counts", pa.list_(pa.int64()))])
 
 
-class Alignment(NamedTuple):
-    """Tokens that end together: ``groups`` holds the place after each group's last token on
-    both sides, ``links`` the places of every two tokens with bytes in common."""
-
-    groups: list[tuple[int, int]]
-    links: tuple[list[int], list[int]]
-
-
-def align(a: list[int], b: list[int]) -> Alignment:
-    """Aligns two rising lists of token ends that close at the same byte."""
-    groups, left, right = [], [], []
-    i, shift, n = 0, 0, len(a)
-    while i < n:
-        at, step = i, 1
-        while at < n and a[at:at + step] == b[at + shift:at + shift + step]:
-            at, step = at + step, 2 * step
-        if at < n:
-            while step > 1:  # the first difference lies within the last step
-                step //= 2
-                if a[at:at + step] == b[at + shift:at + shift + step]:
-                    at += step
-        at = min(at, n)
-        if at > i:
-            groups += zip(range(i + 1, at + 1), range(i + shift + 1, at + shift + 1))
-            left += range(i, at)
-            right += range(i + shift, at + shift)
-        if at < n:
-            j = at + shift
-            left.append(at)
-            right.append(j)
-            while a[at] != b[j]:
-                if a[at] < b[j]:
-                    at += 1
-                else:
-                    j += 1
-                left.append(at)
-                right.append(j)
-            at, j = at + 1, j + 1
-            groups.append((at, j))
-            shift = j - at
-        i = at
-    return Alignment(groups, (left, right))
+#: Tokens ``start_a:end_a`` and ``start_b:end_b`` that cover the same bytes, but not one to one:
+#: (start_a, end_a, start_b, end_b).
+Group = tuple[int, int, int, int]
+
+
+def align(a: list[int], b: list[int]) -> list[Group]:
+    """The irregular groups of two rising lists of token ends that close at the same byte.
+
+    Before, between and after them every token ends where its counterpart does.
+    """
+    groups, i, shift, n = [], 0, 0, len(a)
+    while True:
+        step = 1
+        while i < n and a[i:i + step] == b[i + shift:i + shift + step]:
+            i, step = i + step, 2 * step
+        if i >= n:
+            return groups
+        while step > 1:  # the first difference lies within the last step
+            step //= 2
+            if a[i:i + step] == b[i + shift:i + shift + step]:
+                i += step
+        start_a, start_b = i, i + shift
+        j, end_a, end_b = start_b, a[i], b[start_b]
+        while end_a != end_b:
+            if end_a < end_b:
+                i += 1
+                end_a = a[i]
+            else:
+                j += 1
+                end_b = b[j]
+        i, j = i + 1, j + 1
+        groups.append((start_a, i, start_b, j))
+        shift = j - i
+
+
+def overlaps(a: list[int], b: list[int], group: Group) -> Iterator[tuple[int, int]]:
+    """Places of every two tokens of a group with bytes in common, given the token ends."""
+    i, end, j, _ = group
+    while i < end:
+        yield i, j
+        i, j = i + (a[i] <= b[j]), j + (b[j] <= a[i])
 
 
 class TokenPair:
@@ -98,27 +96,23 @@ class TokenPair:
         pieces = self.model.id_to_piece(list(range(self.model.vocab_size())))
         self.bytes_b = [bytes([int(piece[1:-1], 16)]) if self.model.is_byte(i) else piece.replace("▁", " ").encode()
                         for i, piece in enumerate(pieces)]
+        self.lengths_a = {i: len(token) for i, token in self.bytes_a.items()}
+        self.lengths_b = list(map(len, self.bytes_b))
 
     def encode(self, text: str | None) -> tuple[list[int], list[int]]:
-        """Identifiers of both; none where either's tokens do not spell the text."""
+        """Identifiers of both; none where the tokens of ``b`` do not spell the text (those of
+        ``a`` always do)."""
         if not text:
             return [], []
-        a, b, spelled = self.encode_a(" " + text), self.model.encode(text), b" " + text.encode()
-        if (b"".join(map(self.bytes_b.__getitem__, b)) != spelled
-                or b"".join(map(self.bytes_a.__getitem__, a)) != spelled):
+        text, b = " " + text, self.model.encode(text)
+        if b"".join(map(self.bytes_b.__getitem__, b)) != text.encode():
             return [], []
-        return a, b
-
-    def align(self, a: list[int], b: list[int]) -> Alignment:
-        return align(list(accumulate(map(len, map(self.bytes_a.__getitem__, a)))),
-                     list(accumulate(map(len, map(self.bytes_b.__getitem__, b)))))
-
+        return self.encode_a(text), b
 
-def _groups(a: list, b: list, ends: list[tuple[int, int]]) -> Iterator[tuple[list, list]]:
-    i = j = 0
-    for k, m in ends:
-        yield a[i:k], b[j:m]
-        i, j = k, m
+    def ends(self, a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+        """The byte after each token."""
+        return (list(accumulate(map(self.lengths_a.__getitem__, a))),
+                list(accumulate(map(self.lengths_b.__getitem__, b))))
 
 
 def _read(a: str, b: str) -> tuple[dict, bytes]:
@@ -127,6 +121,16 @@ def _read(a: str, b: str) -> tuple[dict, bytes]:
         return {"vocab": spec["vocab"], "special": spec["special"]}, f.read()
 
 
+def _all_groups(a: list[int], b: list[int], irregular: list[Group]) -> list[dict]:
+    rows, i, j = [], 0, 0
+    for start_a, end_a, start_b, end_b in [*irregular, (len(a), len(a), len(b), len(b))]:
+        rows += [{"a": [x], "b": [y]} for x, y in zip(a[i:start_a], b[j:start_b])]
+        i, j = end_a, end_b
+        if i > start_a:
+            rows.append({"a": a[start_a:i], "b": b[start_b:j]})
+    return rows
+
+
 def token_groups(text: str | Column, a: str, b: str) -> Column:
     """Array of structs ``a`` and ``b``: the identifiers of the smallest groups of tokens that
     cover the same bytes under the tokenizer files ``a`` and ``b``.
@@ -143,7 +147,7 @@ def token_groups(text: str | Column, a: str, b: str) -> Column:
             rows = []
             for text in batch:
                 ids = tokens.encode(text.as_py())
-                rows.append([{"a": x, "b": y} for x, y in _groups(*ids, tokens.align(*ids).groups)])
+                rows.append(_all_groups(*ids, align(*tokens.ends(*ids))))
             yield pa.array(rows, pa.list_(pa.struct([("a", pa.list_(pa.int32())), ("b", pa.list_(pa.int32()))])))
 
     return group_all(text)
@@ -160,22 +164,57 @@ def _block(docs: list[tuple], links: list[np.ndarray]) -> pa.RecordBatch:
          pa.array([pairs], pa.list_(pa.int64())), pa.array([np.bincount(places)], pa.list_(pa.int64()))], schema=_BLOCK)
 
 
+class DocumentAligner:
+    """Figures and links of one text after another."""
+
+    def __init__(self, tokens: TokenPair):
+        self.tokens, self.n_b = tokens, len(tokens.bytes_b)
+        self.single_a = {i: f"{i}|" for i in tokens.bytes_a}
+        self.single_b = [f"{i};" for i in range(self.n_b)]
+
+    def __call__(self, text: str | None) -> tuple[tuple, np.ndarray]:
+        """(tokens of a and b, groups, links, digest of the groups) and a number for each
+        link's pair of identifiers, in no certain order."""
+        a, b = self.tokens.encode(text)
+        if not a:
+            return (0, 0, 0, 0, ""), np.zeros(0, np.int64)
+        ends = self.tokens.ends(a, b)
+        # Between irregular groups tokens go together one by one.
+        singles_a, singles_b = list(map(self.single_a.__getitem__, a)), list(map(self.single_b.__getitem__, b))
+        left, right, written, i, j = [], [], [], 0, 0
+        for group in align(*ends):
+            start_a, end_a, start_b, end_b = group
+            written += chain.from_iterable(zip(singles_a[i:start_a], singles_b[j:start_b]))
+            left += a[i:start_a]
+            right += b[j:start_b]
+            i, j = end_a, end_b
+            ids_a, ids_b = a[start_a:i], b[start_b:j]
+            written.append(f"{','.join(map(str, ids_a))}|{','.join(map(str, ids_b))};")
+            if len(ids_a) == 1 or len(ids_b) == 1:
+                left += ids_a * len(ids_b)
+                right += ids_b * len(ids_a)
+            else:
+                for x, y in overlaps(*ends, group):
+                    left.append(a[x])
+                    right.append(b[y])
+        written += chain.from_iterable(zip(singles_a[i:], singles_b[j:]))
+        left += a[i:]
+        right += b[j:]
+        # Each further token of a group makes one more link.
+        n_groups = len(a) + len(b) - len(left)
+        digest = hashlib.sha256("".join(written)[:-1].encode()).hexdigest()
+        return (len(a), len(b), n_groups, len(left), digest), np.array(left, np.int64) * self.n_b + np.array(right)
+
+
 def _aligned_blocks(a: dict, b: bytes):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, docs, links, n = TokenPair(a, b), [], [], 0
-        written_a = {i: str(i) for i in tokens.bytes_a}
-        written_b = [str(i) for i in range(len(tokens.bytes_b))]
+        aligned, docs, links, n = DocumentAligner(TokenPair(a, b)), [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = tokens.encode(text.as_py())
-                found = tokens.align(*ids)
-                written = ";".join([",".join(x) + "|" + ",".join(y) for x, y in _groups(
-                    [written_a[i] for i in ids[0]], [written_b[i] for i in ids[1]], found.groups)])
-                digest = hashlib.sha256(written.encode()).hexdigest() if written else ""
-                docs.append((doc_id.as_py(), *map(len, ids), len(found.groups), len(found.links[0]), digest))
-                sides = (np.array(side, np.int64)[np.array(at, np.int64)] for side, at in zip(ids, found.links))
-                links.append(next(sides) * len(tokens.bytes_b) + next(sides))
-                n += len(links[-1])
+                figures, pairs = aligned(text.as_py())
+                docs.append((doc_id.as_py(), *figures))
+                links.append(pairs)
+                n += len(pairs)
                 if n >= BLOCK_LINKS:
                     yield _block(docs, links)
                     docs, links, n = [], [], 0

@@ -11,8 +11,8 @@ from panelcraft.llm import alignment
 from panelcraft.llm.bpe import tokenizer_file
 
 TEXTS = [None, "", "The cat sat on the mat, unbelievably.", "naïve façade — 日本語 😀😀 ١٢٣", "a\n\n\tb   c  ",
-         "x" * 3000, "<|endoftext|> <s> is plain text", "▁ is no space", "The cat sat on the mat, unbelievably.",
-         "antidisestablishmentarianism " * 400]
+         "x" * 900, "<|endoftext|> <s> is plain text", "▁ is no space", "The cat sat on the mat, unbelievably.",
+         "antidisestablishmentarianism " * 60]
 
 
 @pytest.fixture(scope="module")
@@ -36,9 +36,25 @@ def test_align_matches_all_pairs_of_ranges():
         a, b = ([k for k in range(1, n) if rng.random() < density] for density in (0.6, 0.6))
         b = sorted({k for k in a if rng.random() < shared} | {k for k in b if rng.random() > shared})
         a, b = [*a, n], [*b, n]
+        common = [(a.index(k) + 1, b.index(k) + 1) for k in sorted(set(a) & set(b))]
+        expected = [(i, k, j, m) for (i, j), (k, m) in zip([(0, 0), *common], common) if (k - i, m - j) != (1, 1)]
         found = alignment.align(a, b)
-        assert list(zip(*found.links)) == overlaps(a, b)
-        assert found.groups == [(a.index(k) + 1, b.index(k) + 1) for k in sorted(set(a) & set(b))]
+        assert found == expected
+        assert [p for g in found for p in alignment.overlaps(a, b, g)] == [
+            (x, y) for x, y in overlaps(a, b) if any(i <= x < k for i, k, _, _ in expected)]
+
+
+def figures(tokens, text):
+    """Identifiers, links and written groups of a text from all pairs of byte ranges."""
+    a, b = tokens.encode(text)
+    ends = tokens.ends(a, b)
+    common = sorted(set(ends[0]) & set(ends[1]))
+    groups, i, j = [], 0, 0
+    for k in common:
+        x, y = ends[0].index(k) + 1, ends[1].index(k) + 1
+        groups.append(",".join(map(str, a[i:x])) + "|" + ",".join(map(str, b[j:y])))
+        i, j = x, y
+    return a, b, [(a[x], b[y]) for x, y in overlaps(*ends)], groups
 
 
 def test_documents_match_plain_counts(spark, files, monkeypatch):
@@ -46,22 +62,8 @@ def test_documents_match_plain_counts(spark, files, monkeypatch):
     tokens = alignment.TokenPair(*alignment._read(*files))
     library = Tokenizer.from_file(files[0])
     library.encode_special_tokens = True
-    counts, links, expected = Counter(), {}, {}
-    for i, text in enumerate(TEXTS):
-        a, b = tokens.encode(text)
-        assert a == [] or a == library.encode(" " + text, add_special_tokens=False).ids
-        ends = [[sum(len(table[t]) for t in ids[:k + 1]) for k in range(len(ids))] if len(ids) < 2000 else None
-                for ids, table in ((a, tokens.bytes_a), (b, tokens.bytes_b))]
-        if None in ends:
-            found = tokens.align(a, b)
-            links[i] = [(a[x], b[y]) for x, y in zip(*found.links)]
-            groups = found.groups
-        else:
-            links[i] = [(a[x], b[y]) for x, y in overlaps(*ends)]
-            groups = [(ends[0].index(k) + 1, ends[1].index(k) + 1) for k in sorted(set(ends[0]) & set(ends[1]))]
-        counts.update(links[i])
-        written = ";".join(",".join(map(str, x)) + "|" + ",".join(map(str, y)) for x, y in alignment._groups(a, b, groups))
-        expected[i] = [len(a), len(b), len(groups), len(links[i]), hashlib.sha256(written.encode()).hexdigest() if a else ""]
+    plain = [figures(tokens, text) for text in TEXTS]
+    counts = Counter(link for _, _, links, _ in plain for link in links)
     highest = Counter()
     for (_, b), n in counts.items():
         highest[b] = max(highest[b], n)
@@ -69,10 +71,14 @@ def test_documents_match_plain_counts(spark, files, monkeypatch):
     rows = alignment.align_documents(docs.selectExpr("*", "1 AS block", "2 AS pair"), *files).collect()
     assert len(rows) == len(TEXTS)
     for r in rows:
-        assert [r.n_a, r.n_b, r.n_groups, r.n_links, r.groups_sha256] == expected[r.doc_id]
-        assert r.n_best == sum(counts[pair] == highest[pair[1]] for pair in links[r.doc_id])
-        assert r.count_sum == sum(counts[pair] for pair in links[r.doc_id])
-    assert expected[7][0] == 0 and expected[2][0] > 0
+        a, b, links, groups = plain[r.doc_id]
+        assert a == [] or a == library.encode(" " + TEXTS[r.doc_id], add_special_tokens=False).ids
+        digest = hashlib.sha256(";".join(groups).encode()).hexdigest() if a else ""
+        assert [r.n_a, r.n_b, r.n_groups, r.n_links, r.groups_sha256] == [
+            len(a), len(b), len(groups), len(links), digest]
+        assert r.n_best == sum(counts[link] == highest[link[1]] for link in links)
+        assert r.count_sum == sum(counts[link] for link in links)
+    assert plain[7][0] == [] and plain[2][0]
 
 
 def test_groups_cover_the_text_and_empty_table(spark, files):
