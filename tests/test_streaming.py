@@ -4,12 +4,14 @@ import datetime as dt
 import os
 import shutil
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from panelcraft.operators.bars import resample_prints
 from panelcraft.schemas import BAR_FEED, RAW, SECURITIES, TRADES
-from panelcraft.sources.tables import read_location
-from panelcraft.streaming.deliveries import ingest_deliveries
+from panelcraft.streaming import deliveries
+from panelcraft.streaming.deliveries import ingest_deliveries, ingested_panel, ingested_rows
 from panelcraft.streaming.trade_bars import current_bars, run_trade_bars
 
 
@@ -71,8 +73,64 @@ def test_delivery_ingest_resumes_and_ignores_relandings(spark, workdir):
     land(spark, d2, BAR_FEED, landing, "d2", 1.6e9 + 60)
     ingest_deliveries(spark, landing, securities, raw, ckpt)
     ingest_deliveries(spark, landing, securities, raw, ckpt)
-    got = sorted((r["trade_date"], r["ticker"]) for r in read_location(spark, raw, RAW).collect())
+    got = sorted((r["trade_date"], r["ticker"]) for r in ingested_panel(spark, raw).collect())
     assert got == [(dt.date(2024, 1, 1), "ISIN_A"), (dt.date(2024, 2, 1), "B"),
                    (dt.date(2024, 2, 1), "ISIN_A"), (dt.date(2024, 3, 1), "ISIN_A")]
-    mar = read_location(spark, raw, RAW).where(F.col("trade_date") == dt.date(2024, 3, 1)).first()
+    mar = ingested_rows(spark, raw).where(F.col("trade_date") == dt.date(2024, 3, 1)).first()
     assert abs(mar["ret"] - 0.1) < 1e-12
+
+
+def revisions():
+    """Files of three deliveries: the first lands in two parts, the second after the third."""
+    half = [bar(1, t(3, 1), "A", 1, 10.0), bar(1, t(3, 1), "A", 2, 11.0), bar(1, t(3, 1), "B", 1, 5.0),
+            (*bar(1, t(3, 1), "A", 3, 12.0)[:9], None)]
+    # The missing volume of March arrives, and with it a bar of a symbol that had only one.
+    rest = [bar(1, t(3, 9), "A", 3, 12.0), bar(1, t(3, 9), "B", 2, 6.0)]
+    second = [bar(2, t(4, 1), "A", 2, 20.0), bar(2, t(4, 1), "A", 3, 30.0), bar(2, t(4, 1), "A", 4, 40.0)]
+    third = [bar(3, t(5, 1), "A", 3, 12.0), bar(3, t(5, 1), "A", 4, 13.0), bar(3, t(5, 1), "B", 4, 7.0)]
+    return [("d1", half), ("d3", third), ("d1-rest", rest), ("d2", second)]
+
+
+def ingest_all(spark, folder, files, together):
+    landing, raw, ckpt = (os.path.join(folder, n) for n in ("landing", "raw", "ckpt"))
+    securities = spark.createDataFrame([("A", "ISIN_A", "a", None, "NOK", dt.date(2000, 1, 1), None)], SECURITIES)
+    spark.createDataFrame([(dt.date(2024, 1, 1), "ISIN_A", "x", 1.0, 1, 0.0, 0.0)], RAW).write.parquet(raw)
+    for i, (name, rows) in enumerate(files):
+        land(spark, rows, BAR_FEED, landing, name, 1.6e9 + 60 * i)
+        if not together:
+            ingest_deliveries(spark, landing, securities, raw, ckpt)
+    ingest_deliveries(spark, landing, securities, raw, ckpt)
+    return sorted(map(tuple, ingested_rows(spark, raw).collect()))
+
+
+def test_deliveries_give_the_same_rows_in_any_landing_order(spark, workdir):
+    files = revisions()
+    expected = ingest_all(spark, os.path.join(workdir, "together"), files, together=True)
+    assert [(r[0].month, r[1], round(r[5], 9)) for r in expected] == [
+        (2, "B", 0.2), (3, "ISIN_A", round(1 / 11, 9)), (4, "ISIN_A", round(1 / 3, 9))]
+    for name, order in (("forward", files), ("backward", files[::-1])):
+        assert ingest_all(spark, os.path.join(workdir, name), order, together=False) == expected
+
+
+def test_delivery_ingest_repeats_a_batch_that_stopped_halfway(spark, workdir, monkeypatch):
+    files = revisions()
+    expected = ingest_all(spark, os.path.join(workdir, "whole"), files, together=True)
+    replace, calls = deliveries.replace_parts, []
+
+    def stop_once(*args):
+        calls.append(args)
+        # The revised delivery's records are stored, but not yet the rows that follow from them.
+        if len(calls) == 6:
+            raise OSError("stopped")
+        replace(*args)
+
+    folder = os.path.join(workdir, "stopped")
+    with monkeypatch.context() as patch:
+        patch.setattr(deliveries, "replace_parts", stop_once)
+        with pytest.raises(StreamingQueryException):
+            ingest_all(spark, folder, files[:3], together=False)
+    securities = spark.createDataFrame([("A", "ISIN_A", "a", None, "NOK", dt.date(2000, 1, 1), None)], SECURITIES)
+    landing, raw, ckpt = (os.path.join(folder, n) for n in ("landing", "raw", "ckpt"))
+    land(spark, files[3][1], BAR_FEED, landing, "d2", 1.6e9 + 600)
+    ingest_deliveries(spark, landing, securities, raw, ckpt)
+    assert sorted(map(tuple, ingested_rows(spark, raw).collect())) == expected
