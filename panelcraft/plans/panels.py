@@ -7,11 +7,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from panelcraft.functions import simple_return
 from panelcraft.operators import bars as B
 from panelcraft.operators import records as R
 from panelcraft.operators.ranking import order_panel
 from panelcraft.plans import sql as S
-from panelcraft.plans.bars import HISTORY_BACKFILL_SQL, history_backfill
+from panelcraft.plans.bars import (
+    BAR_FEED_LATEST_VERSIONS_SQL, HISTORY_BACKFILL_SQL, MONTHLY_BARS_FROM_TRADES_SQL, history_backfill)
 from panelcraft.plans.features import clean_raw_panel, feature_build
 from panelcraft.schemas import MODEL_FEATURES, RAW
 from panelcraft.sources.sinks import replace_table
@@ -118,6 +120,60 @@ SELECT trade_date, ticker, 'Ordinary Shares' AS security_type, close, volume,
 FROM r WHERE n > 1"""
 
 
+# ----------------------------------------------------------- splits and dividends
+
+def with_latest(bars: DataFrame, values: DataFrame, column: str) -> DataFrame:
+    """``bars`` with the ``column`` that ``values`` had last for the symbol, up to the bar's own date.
+
+    Both series are put in one order by symbol and date, so no bar meets more than one value.
+    """
+    value = F.struct(F.col("trade_date"), F.col(column)).alias("_value")
+    series = (bars.select("symbol", "trade_date", F.struct(*bars.columns).alias("_bar"), F.lit(None).alias("_value"))
+              .unionByName(values.select("symbol", "trade_date", F.lit(None).alias("_bar"), value)))
+    upto = Window.partitionBy("symbol").orderBy("trade_date")  # rows of one date see each other
+    return (series.withColumn("_last", F.last("_value", ignorenulls=True).over(upto)).where("_bar IS NOT NULL")
+            .select("_bar.*", F.col(f"_last.{column}").alias(column)))
+
+
+def adjusted_trade_records(bars: DataFrame, view: DataFrame, securities: DataFrame) -> DataFrame:
+    """Raw records of trade bars, with their ``symbol``; ``ret_adj`` allows for splits and dividends.
+
+    The vendor's newest bars in ``view`` give the factor between adjusted and plain close.
+    Where a bar or the one before has none, ``ret_adj`` is the plain return.
+    """
+    usable = [(F.col(c) > 0) & (F.col(c) < float("inf")) for c in ("close", "adj_close")]
+    factors = view.where(usable[0] & usable[1]).select(
+        "symbol", "trade_date", (F.col("adj_close") / F.col("close")).alias("factor"))
+    series = Window.partitionBy("symbol").orderBy("trade_date")
+    adjusted = F.col("close") * F.col("factor")
+    records = (with_latest(bars, factors, "factor")
+               .withColumn("ret", simple_return("close", F.lag("close").over(series)))
+               .withColumn("_adjusted", simple_return(adjusted, F.lag(adjusted).over(series)))
+               .withColumn("ret_adj", F.coalesce("_adjusted", "ret"))
+               .withColumn("_n", F.row_number().over(series)).where("_n > 1"))
+    return R.to_raw_records_with(R.map_identifiers(records, securities), ("symbol",))
+
+
+def adjusted_trade_panel(spark: SparkSession, root: str) -> DataFrame:
+    """A raw panel from trade prints in which a split or dividend is no price change."""
+    return adjusted_trade_records(B.resample_prints(read_table(spark, root, "trades"), unit="month"),
+                                  B.latest_bar_versions(read_table(spark, root, "bar_feed")),
+                                  read_table(spark, root, "securities"))
+
+
+ADJUSTED_TRADE_PANEL_SQL = f"""
+WITH bars AS ({MONTHLY_BARS_FROM_TRADES_SQL}),
+f AS (SELECT symbol, trade_date, adj_close / close AS factor FROM ({BAR_FEED_LATEST_VERSIONS_SQL})
+      WHERE close > 0 AND adj_close > 0 AND isfinite(close) AND isfinite(adj_close)),
+b AS (SELECT bars.*, f.factor FROM bars ASOF LEFT JOIN f ON f.symbol = bars.symbol AND f.trade_date <= bars.trade_date),
+r AS (SELECT *, lag(close) OVER w AS before, lag(factor) OVER w AS factor_before, row_number() OVER w AS n FROM b
+      WINDOW w AS (PARTITION BY symbol ORDER BY trade_date))
+SELECT r.symbol, r.trade_date, coalesce(s.isin, r.symbol) AS ticker, 'Ordinary Shares' AS security_type, close, volume,
+       CASE WHEN before <> 0 THEN (close - before) / before END AS ret,
+       CASE WHEN before <> 0 THEN coalesce(close * factor / (before * factor_before), close / before) - 1 END AS ret_adj
+FROM r LEFT JOIN securities s ON s.symbol = r.symbol WHERE n > 1"""
+
+
 # ----------------------------------------------------------- order and quintiles
 
 def ordered_panel(spark: SparkSession, root: str) -> DataFrame:

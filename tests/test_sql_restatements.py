@@ -4,10 +4,10 @@ import os
 
 import pytest
 
-from panelcraft.plans import bars, features, panels, signals, standins
+from panelcraft.plans import bars, features, panels, point_in_time, signals, standins, vendor_files
 from tests.oracle import assert_same
 
-MODULES = [features, bars, standins, signals, panels]
+MODULES = [features, bars, standins, signals, panels, vendor_files, point_in_time]
 CASES = [(m, name.lower()[: -len("_SQL")]) for m in MODULES for name in dir(m)
          if name.endswith("_SQL") and hasattr(m, name.lower()[: -len("_SQL")])]
 
