@@ -12,7 +12,8 @@ from panelcraft.operators.bars import resample_prints
 from panelcraft.schemas import BAR_FEED, RAW, SECURITIES, TRADES
 from panelcraft.streaming import deliveries
 from panelcraft.streaming.deliveries import ingest_deliveries, ingested_panel, ingested_rows
-from panelcraft.streaming.trade_bars import current_bars, run_trade_bars
+from panelcraft.streaming import trade_bars
+from panelcraft.streaming.trade_bars import compact_bars, current_bars, run_trade_bars
 
 
 def t(day, hour):
@@ -54,6 +55,27 @@ def test_trade_bars_restart_late_prints_and_copies(spark, workdir):
     assert got == sorted(map(tuple, expected.collect()))
     jan = [r for r in got if r[0] == "A" and r[1] == dt.date(2024, 1, 1)][0]
     assert jan[2] == 9.0 and jan[5] == 12.0 and jan[6] == 8 and jan[7] == 3
+    compact_bars(spark, bars, bars + "_compact")
+    assert sorted(map(tuple, current_bars(spark, bars + "_compact").collect())) == got
+
+
+def test_trade_bars_repeat_a_batch_that_stopped_halfway(spark, workdir, monkeypatch):
+    landing, bars, ckpt = (os.path.join(workdir, n) for n in ("landing", "bars", "ckpt"))
+    files = [[print_row(1, "A", t(2, 10), 10.0, 5, t(2, 10))],
+             [print_row(2, "A", t(3, 10), 12.0, 1, t(3, 10)), print_row(1, "A", t(2, 10), 10.0, 5, t(2, 10))]]
+    land(spark, files[0], TRADES, landing, "p0", 1.6e9)
+    run_trade_bars(spark, landing, bars, ckpt)
+
+    def stop(*args):
+        raise OSError("stopped")  # the trade ids are stored, but not yet the bars
+
+    land(spark, files[1], TRADES, landing, "p1", 1.6e9 + 60)
+    with monkeypatch.context() as patch:
+        patch.setattr(trade_bars, "replace_parts", stop)
+        with pytest.raises(StreamingQueryException):
+            run_trade_bars(spark, landing, bars, ckpt)
+    run_trade_bars(spark, landing, bars, ckpt)
+    assert [tuple(r)[2:] for r in current_bars(spark, bars).collect()] == [(10.0, 12.0, 10.0, 12.0, 6, 2)]
 
 
 def bar(delivery, landed, sym, month, close):
