@@ -102,6 +102,29 @@ def decode(ids: str | Column, tokenizer: str) -> Column:
     return decode_all(ids)
 
 
+def encode_and_decode(text: str | Column, tokenizer: str, rows: int = 200) -> Column:
+    """Struct of ``token_ids`` (array<int>) and the text ``decoded`` from them; null is empty.
+
+    One pass with one set of tables.  Results are packed every ``rows`` texts, so that few of
+    them are held as Python objects.
+    """
+    spec = read_tokenizer(tokenizer)
+
+    @F.arrow_udf("token_ids array<int>, decoded string")
+    def code_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = Codec(spec)
+        for batch in batches:
+            packed = []
+            for at in range(0, len(batch), rows) or [0]:
+                ids = [codec.encode(t.as_py() or "") for t in batch[at:at + rows]]
+                packed.append(pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())],
+                    ["token_ids", "decoded"]))
+            yield pa.concat_arrays(packed)
+
+    return code_all(text)
+
+
 def round_trip(text: str | Column, tokenizer: str) -> Column:
     """Encode and decode in one pass over the text: struct of n_tokens and the SHA-256 of
     the identifiers (decimal, joined by spaces) and of the decoded text.  Null is empty."""

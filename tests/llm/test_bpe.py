@@ -57,6 +57,14 @@ def test_columns_handle_null_and_empty(spark):
     assert digests[1].r.n_tokens == 0 and digests[1].r.ids_sha256 == hashlib.sha256(b"").hexdigest()
 
 
+def test_one_pass_equals_encoding_and_decoding(spark, texts):
+    path = tokenizer_file("word_bpe_49k.json")
+    df = spark.createDataFrame([(t,) for t in [*texts, None]], "text string").coalesce(1)
+    rows = df.select(bpe_codec.encode_and_decode("text", path, rows=7).alias("r"), bpe_codec.encode("text", path).alias("ids"))
+    for r in rows.withColumn("decoded", bpe_codec.decode("ids", path)).collect():
+        assert (r.r.token_ids, r.r.decoded) == (r.ids, r.decoded)
+
+
 def test_decoded_digest_comes_from_identifiers():
     codec = bpe_codec.Codec(read_tokenizer(tokenizer_file("word_bpe_49k.json")))
     ids = codec.encode("two words")
