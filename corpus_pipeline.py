@@ -36,8 +36,8 @@ def uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token identifiers of every document, and the text decoded from them."""
     tokenizer = tokenizer_file("word_bpe_49k.json")
-    ids = docs.select("doc_id", "lang", "source", bpe_codec.encode("text", tokenizer).alias("token_ids"))
-    return ids.withColumn("decoded", bpe_codec.decode("token_ids", tokenizer))
+    coded = docs.select("doc_id", "lang", "source", bpe_codec.encode_and_decode("text", tokenizer).alias("r"))
+    return coded.select("doc_id", "lang", "source", "r.*")
 
 
 STAGES = [
