@@ -86,17 +86,26 @@ UNPIVOT_VENDOR_FRAME_SQL = f"WITH {_UNPIVOT_CTE} SELECT * FROM u"
 def wide_frame_delta(spark: SparkSession, root: str) -> DataFrame:
     """Each symbol's latest complete bar in the wide download, with both returns.
 
-    Symbols skipped for having fewer than two complete bars are logged.
+    Symbols skipped for having fewer than two complete bars are logged, those of columns
+    without any bar included.
     """
-    bars = B.unpivot_wide_bars(_wide(spark, root))
-    for row in R.short_history(bars).collect():
+    wide = _wide(spark, root)
+    for row in _skipped(wide).collect():  # one row for each column at most
         log.warning("wide frame: skipped %s (%s, %d complete bars)", row["symbol"], row["reason"], row["bars"])
-    return R.records_from_bars(B.complete_bars(bars), read_table(spark, root, "securities"))
+    return R.records_from_bars(B.complete_bars(B.unpivot_wide_bars(wide)), read_table(spark, root, "securities"))
+
+
+def _skipped(wide: DataFrame) -> DataFrame:
+    bars = B.unpivot_wide_bars(wide)
+    columns = wide.sparkSession.createDataFrame(
+        [(c.upper().replace("_", "."),) for c in wide.columns if c != "trade_date"], "symbol string")
+    empty = columns.join(bars, "symbol", "left_anti").selectExpr("symbol", "'short_history' AS reason", "0L AS bars")
+    return R.short_history(bars).unionByName(empty)
 
 
 def wide_frame_skipped(spark: SparkSession, root: str) -> DataFrame:
     """Symbols of the wide download skipped for having under two complete bars."""
-    return R.short_history(B.unpivot_wide_bars(_wide(spark, root)))
+    return _skipped(_wide(spark, root))
 
 
 def _delta_sql(bars_cte: str) -> str:
@@ -189,13 +198,13 @@ SELECT symbol, CAST(recency AS INTEGER) AS recency, trade_date, {_FIELDS} FROM r
 def monthly_delta(spark: SparkSession, root: str) -> DataFrame:
     """One raw record per symbol from the newest delivery, keyed by ISIN.
 
-    The universe symbols the delivery cannot turn into a record are logged with the
-    reason (see :func:`rejected_symbols` for the rows).
+    How many universe symbols the delivery cannot turn into a record is logged by reason
+    (see :func:`rejected_symbols` for the symbols).
     """
     securities = read_table(spark, root, "securities")
     rejected = R.rejected_symbols(B.newest_delivery(_feed(spark, root)), securities)
-    for row in rejected.toLocalIterator():
-        log.warning("newest delivery: rejected %s (%s, %d complete bars)", row["symbol"], row["reason"], row["bars"])
+    for row in rejected.groupBy("reason").count().collect():
+        log.warning("newest delivery: %d symbols rejected (%s)", row["count"], row["reason"])
     return R.records_from_bars(_newest_bars(spark, root), securities)
 
 
