@@ -23,6 +23,9 @@ SAMPLE_PER_LANGUAGE = 3000
 #: Words of a text that are looked up at once.
 CHUNK_WORDS = 50_000
 UNKNOWN = "und"
+#: A text is in no known language if its log-likelihood per trigram lies this far below that of
+#: usual text of its nearest language, and by EVIDENCE in all, which a few odd words do not reach.
+UNLIKELY, EVIDENCE = 3.0, 20.0
 
 
 def _trigrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -87,15 +90,30 @@ def _mixture(like: np.ndarray, rounds: int = 25) -> tuple[np.ndarray, float]:
     return share, float(np.log(p @ share).sum() + top.sum())
 
 
+def usual_likelihood(table: np.ndarray) -> np.ndarray:
+    """Log-likelihood per trigram that the texts a model has counted have in their own language."""
+    chance = np.exp(table.astype(np.float64))
+    counted = chance - chance.min(axis=0)
+    return (counted * table).sum(axis=0) / np.maximum(counted.sum(axis=0), 1e-300)
+
+
 def identify(text: str | None, langs: list[str], table: np.ndarray) -> tuple[str, float, list[str]]:
     """Main language, its share of the words, and all languages of the text, main first."""
+    return _identify(text, langs, table, np.zeros(len(langs)))[:3]
+
+
+def _identify(text: str | None, langs: list[str], table: np.ndarray,
+              usual: np.ndarray) -> tuple[str, float, list[str], float]:
+    """As :func:`identify`, then how far the text's log-likelihood per trigram is sure to lie
+    below the ``usual`` one of its main language."""
     words = WORDS.findall(text.lower()) if text else []
     if not words or not langs:
-        return UNKNOWN, 0.0, []
-    like = []
+        return UNKNOWN, 0.0, [], 0.0
+    like, trigrams = [], 0
     for i in range(0, len(words), CHUNK_WORDS):
         buckets, starts = _trigrams(words[i:i + CHUNK_WORDS])
         like.append(np.add.reduceat(table[buckets], starts, axis=0))
+        trigrams += len(buckets)
     like = np.concatenate(like).astype(np.float64)
     share, _ = _mixture(like)
     order = np.argsort(-share, kind="stable")
@@ -109,25 +127,29 @@ def identify(text: str | None, langs: list[str], table: np.ndarray) -> tuple[str
         chosen, best, shares = [*chosen, lang], found, trial
     main = int(np.argmax(shares))
     ranked = [langs[chosen[i]] for i in np.argsort(-shares, kind="stable")]
-    return langs[chosen[main]], float(min(1.0, shares[main])), ranked
+    below = usual[chosen[main]] - (best + EVIDENCE) / trigrams
+    return langs[chosen[main]], float(min(1.0, shares[main])), ranked, max(0.0, float(below))
 
 
 def language(text: str | Column, model: tuple[list[str], np.ndarray]) -> Column:
-    """Struct of ``lang_pred``, ``score`` (its share of the text, 0 to 1) and ``langs``.
+    """Struct of ``lang_pred``, ``score`` (its share of the text, 0 to 1), ``langs`` and
+    ``unlikely``: how far the text's log-likelihood per trigram is sure to lie below the usual
+    one.  Above UNLIKELY, the text is in none of the languages.
 
     A null text, or one without a letter, is ``und`` with score 0 and no languages.
     """
     shared = SparkSession.active().sparkContext.broadcast(model)
 
-    @F.arrow_udf("lang_pred string, score double, langs array<string>")
+    @F.arrow_udf("lang_pred string, score double, langs array<string>, unlikely double")
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         langs, table = shared.value
+        usual = usual_likelihood(table)
         for batch in batches:
-            found = [identify(t.as_py(), langs, table) for t in batch]
-            columns = list(zip(*found)) or [(), (), ()]
-            kinds = (pa.string(), pa.float64(), pa.list_(pa.string()))
+            found = [_identify(t.as_py(), langs, table, usual) for t in batch]
+            columns = list(zip(*found)) or [(), (), (), ()]
+            kinds = (pa.string(), pa.float64(), pa.list_(pa.string()), pa.float64())
             yield pa.StructArray.from_arrays(
-                [pa.array(c, k) for c, k in zip(columns, kinds)], ["lang_pred", "score", "langs"])
+                [pa.array(c, k) for c, k in zip(columns, kinds)], ["lang_pred", "score", "langs", "unlikely"])
 
     return predict(text)
 
@@ -146,13 +168,14 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 
 def keep_known_languages(docs: DataFrame) -> DataFrame:
-    """Documents for which the model names a language; columns unchanged.
+    """Documents written in a language the model knows; columns unchanged.
 
-    Learns from the documents' own labels.  Texts that are null or hold no letter go.  Every
-    other text stays, as the model names the nearest language it knows even for an unknown one.
+    Learns from the documents' own labels.  Texts that are null or hold no letter go, and so do
+    those that every known language makes far less likely than its own texts: other languages
+    and random letters.  Without any label, every text with a letter stays.
     """
     model = fit(docs)
     if not model[0]:
         return docs.where(F.col("text").rlike(r"\p{L}"))
     found = docs.select(F.struct(*docs.columns).alias("doc"), language("text", model).alias("l"))
-    return found.where(F.col("l.lang_pred") != UNKNOWN).select("doc.*")
+    return found.where((F.col("l.lang_pred") != UNKNOWN) & (F.col("l.unlikely") <= UNLIKELY)).select("doc.*")

@@ -1,5 +1,7 @@
 """Language identification: held-out accuracy, mixtures and odd texts."""
 
+import random
+
 from pyspark.sql import functions as F
 
 from panelcraft.llm import language
@@ -33,3 +35,17 @@ def test_no_labels(spark):
     docs = spark.createDataFrame([(1, "some text", None), (2, "7", None)], "doc_id long, text string, lang string")
     assert [r.doc_id for r in language.keep_known_languages(docs).collect()] == [1]
     assert language.keep_known_languages(docs.limit(0)).columns == docs.columns
+
+
+def test_only_known_languages_stay(spark, data_dir):
+    docs = spark.read.parquet(f"{data_dir}/sf0.01/documents.parquet")
+    rng = random.Random(5)
+    letters = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=rng.randint(3, 9))) for _ in range(40))
+    # Made up for the test: random letters and languages that no document has.
+    strange = [letters, "tämä on pitkä suomenkielinen lause jossa puhutaan säästä ja ihmisistä kaupungissa",
+               "это длинное предложение на русском языке о погоде и людях", "今日は天気がいいですから人々は幸せです", "...", None]
+    rows = spark.createDataFrame([(-1 - i, text) for i, text in enumerate(strange)], "doc_id long, text string")
+    kept = language.keep_known_languages(docs.unionByName(rows, allowMissingColumns=True)).select("doc_id")
+    assert kept.where("doc_id < 0").count() == 0
+    lost = docs.where(r"text rlike '\\p{L}'").join(kept, "doc_id", "left_anti")
+    assert lost.count() == 0
