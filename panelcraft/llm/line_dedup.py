@@ -14,8 +14,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
-from panelcraft.llm.components import stored
+from panelcraft.llm.components import discard, result_of, stored
 from panelcraft.llm.set_join import can_link, chosen, common_shingles, first_members, linked, lists, shared_members
 from panelcraft.llm.shingles import distinct_shingles, mix, text_blocks, word_hashes
 
@@ -84,16 +85,19 @@ def repeated_lines(docs: DataFrame, size: int = 1, percent: int = 80) -> DataFra
     place = F.struct("doc_id", "line")
     sets = stored(lines.groupBy("id").agg(F.min(F.struct("doc_id", "line", "n", "parity", "first")).alias("s"))
                   .select("id", F.struct("s.doc_id", "s.line").alias("at"), "s.n", "s.parity", "s.first"), "sets")
-    earliest = sets.select("id", "at")
+    places = stored(lines.select("id", "doc_id", "line"), "places")
+    discard(lines)
     near = sets.where(100 * F.col("n") >= percent * (F.col("n") + 1))  # smaller sets match only equal ones
     shared = shared_members(near, near, "at")
+    earliest = stored(sets.select("id", "at"), "earliest")
+    discard(sets)
 
     pivots = shared.groupBy("member").agg(F.min(F.struct("at", "id", "n", "place", "parity")).alias("p"))
     to_first = (shared.join(pivots, "member")
                 .where((F.col("id") != F.col("p.id"))
                        & can_link("", "p.", percent, 1))
                 .select(F.col("id").alias("a"), F.col("p.id").alias("b")).distinct())
-    gone = stored(_verified(stored(to_first, "pairs"), docs, earliest, size, percent), "later")
+    gone = result_of(lambda: _verified(stored(to_first, "pairs"), docs, earliest, size, percent), "later")
 
     open_rows = shared.join(gone.withColumnRenamed("a", "id"), "id", "left_anti")
     others = shared.select("member", *(F.col(c).alias(f"other_{c}") for c in ("id", "n", "place", "parity", "at")))
@@ -102,11 +106,13 @@ def repeated_lines(docs: DataFrame, size: int = 1, percent: int = 80) -> DataFra
                    & can_link("", "other_", percent, 1))
             .select(F.col("id").alias("a"), F.col("other_id").alias("b")).distinct())
     rest = stored(rest, "pairs")
+    discard(shared)
     if not rest.isEmpty():
-        gone = gone.union(_verified(rest, docs, earliest, size, percent)).distinct()
+        gone = result_of(lambda: gone.union(_verified(rest, docs, earliest, size, percent)).distinct(), "later")
+    discard(rest)
 
     later = gone.select(F.col("a").alias("id"), F.lit(True).alias("matches_earlier"))
-    marked = (lines.select("id", "doc_id", "line").join(earliest, "id").join(later, "id", "left")
+    marked = (places.join(earliest, "id").join(later, "id", "left")
               .where(F.col("matches_earlier") | (place != F.col("at"))))
     return marked.select("doc_id", "line")
 
@@ -139,6 +145,16 @@ def _verified(pairs: DataFrame, docs: DataFrame, earliest: DataFrame, size: int,
     return linked(pairs, sets, percent).select("a").distinct()
 
 
+@F.arrow_udf(StringType())
+def _without_lines(texts: pa.Array, places: pa.Array) -> pa.Array:
+    """The texts without the lines at ``places``; null stays null."""
+    out = []
+    for text, gone in zip(texts, places):
+        lines, gone = (text.as_py() or "").split("\n"), set(gone.as_py() or ())
+        out.append("\n".join(x for i, x in enumerate(lines) if i not in gone) if text.is_valid else None)
+    return pa.array(out, pa.string())
+
+
 def without_repeated_lines(docs: DataFrame, size: int = 1, percent: int = 80) -> DataFrame:
     """Per document the struct ``doc`` of its columns and the struct ``lines``: ``text``
     without the lines that match an earlier line, and the counts ``kept`` and ``removed``.
@@ -148,12 +164,11 @@ def without_repeated_lines(docs: DataFrame, size: int = 1, percent: int = 80) ->
     repeated = repeated_lines(docs, size, percent).distinct()
     gone = repeated.groupBy("doc_id").agg(F.sort_array(F.collect_list("line")).alias("gone"))
     rows = docs.select("doc_id", F.struct(*docs.columns).alias("doc")).join(gone, "doc_id", "left")
-    all_lines, none = F.split("doc.text", "\n", -1), F.array().cast("array<int>")
-    places = F.coalesce("gone", none)
-    kept = F.filter(all_lines, lambda _, i: ~F.array_contains(places, i))
-    lines = F.struct(F.when(F.size(places) == 0, F.col("doc.text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-                     F.coalesce(F.size(all_lines) - F.size(places), F.lit(0)).alias("kept"),
-                     F.size(places).alias("removed"))
+    removed = F.coalesce(F.size("gone"), F.lit(0))
+    text = F.when(F.col("gone").isNull(), F.col("doc.text")).otherwise(
+        _without_lines(F.when(F.col("gone").isNotNull(), F.col("doc.text")), "gone"))
+    lines = F.struct(text.alias("text"), F.coalesce(F.size(F.split("doc.text", "\n", -1)) - removed, F.lit(0)).alias("kept"),
+                     removed.alias("removed"))
     return rows.select("doc", lines.alias("lines"))
 
 

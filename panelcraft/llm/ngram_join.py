@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelcraft.llm.components import stored
+from panelcraft.llm.components import result_of, stored
 from panelcraft.llm.set_join import (
     chosen, common_shingles, first_members, linked, linked_components, lists, may_link, parities, profiles,
     shared_members)
@@ -69,10 +69,13 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     described = stored(_documents(docs.select("doc_id", "text"), size, percent), "documents")
     groups = described.where("n > 0").groupBy("digest").agg(
         F.min(F.struct("id", "n", "first")).alias("s"))
-    shared = shared_members(groups.select("s.*"), described.dropDuplicates(["id"]))
 
-    settled = linked_components(
-        shared, lambda pairs: _verified(pairs, described, docs, size, percent), percent, PARITY_WORDS)
+    def components() -> DataFrame:
+        shared = shared_members(groups.select("s.*"), described.dropDuplicates(["id"]))
+        return linked_components(
+            shared, lambda pairs: _verified(pairs, described, docs, size, percent), percent, PARITY_WORDS)
+
+    settled = result_of(components, "components")
     copies = described.where("n > 0").groupBy("digest").agg(F.min("id").alias("first_id"))
     found = (described.select("id", "n", "digest").join(copies, "digest", "left")
              .join(settled.withColumnRenamed("id", "first_id"), "first_id", "left"))

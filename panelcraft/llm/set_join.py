@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelcraft.llm.components import connected_components, stored
+from panelcraft.llm.components import connected_components, discard, result_of, stored
 from panelcraft.llm.shingles import in_groups, text_blocks, text_shingles
 
 #: Shingles whose number of texts decides their place; all rarer ones tie and go by hash.
@@ -151,7 +151,7 @@ def linked_components(shared: DataFrame, verify: Callable[[DataFrame], DataFrame
     Each member's region has a pivot, the set in which the member comes first.  Verified
     links to pivots settle most pairs.  Regions that stay crowded draw more pivots, and at
     last the sets outside a region's largest component are compared with those in other
-    components.  ``verify`` keeps the pairs (a, b) that link.
+    components.  ``verify`` keeps the pairs (a, b) that link.  ``shared`` is discarded on the way.
     """
     nearest = shared.groupBy("member").agg(F.min(F.struct(
         (F.col("place") / F.col("n")).alias("far"), "id", "n", "place", "parity")).alias("p"))
@@ -159,16 +159,20 @@ def linked_components(shared: DataFrame, verify: Callable[[DataFrame], DataFrame
                    .where(can_link("", "p.", percent, words) & (F.col("id") != F.col("p.id")))
                    .select(F.least("id", "p.id").alias("a"), F.greatest("id", "p.id").alias("b"))
                    .distinct(), "pairs")
-    links = stored(verify(pairs), "links")
-    settled = stored(connected_components(links), "components")
-    rows = _open_regions(shared, settled)
+    links = result_of(lambda: verify(pairs), "links")
+    settled = result_of(lambda: connected_components(links), "components")
+    columns, rows = shared.columns, _open_regions(shared, settled)
+    discard(shared)
     for draw in range(ROUNDS):
+        discard(pairs)
         pairs = stored(_pairs_with_pivots(rows, draw, percent, words), "pairs")
         if pairs.isEmpty():
             break
-        links = stored(links.union(verify(pairs)), "links")
-        settled = stored(connected_components(links), "components")
-        rows = _open_regions(rows.select(shared.columns), settled)
+        known = links, settled, rows
+        links = result_of(lambda: links.union(verify(pairs)), "links")
+        settled = result_of(lambda: connected_components(links), "components")
+        rows = _open_regions(rows.select(columns), settled)
+        discard(*known)
 
     others = rows.select("member", *(F.col(c).alias(f"other_{c}") for c in (
         "id", "n", "place", "parity", "component", "outside")))
@@ -177,9 +181,11 @@ def linked_components(shared: DataFrame, verify: Callable[[DataFrame], DataFrame
                    & (~F.col("other_outside") | (F.col("id") < F.col("other_id")))
                    & can_link("", "other_", percent, words))
             .select(F.least("id", "other_id").alias("a"), F.greatest("id", "other_id").alias("b")).distinct())
+    discard(pairs)
     rest = stored(rest, "pairs")
+    discard(rows)
     if not rest.isEmpty():
-        more = stored(verify(rest), "links")
+        more = result_of(lambda: verify(rest), "links")
         if not more.isEmpty():
             settled = connected_components(links.union(more))
     return settled
