@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from panelcraft.llm import bpe_codec, decontaminate, language, line_dedup, ngram_join
 from panelcraft.llm.bpe import tokenizer_file
-from panelcraft.llm.components import stored
+from panelcraft.llm.components import result_of
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Applies all stages to ``documents`` and returns the last one's rows."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), name.replace(" ", "-").lower())
+        docs = result_of(lambda: stage(spark, docs, sf_dir), name.replace(" ", "-").lower())
     return docs
