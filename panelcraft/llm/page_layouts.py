@@ -2,7 +2,8 @@
 
 Pages are made up from layout patterns that sites share: menus, headers, banners,
 adverts, forms, side columns, comments and footers around and inside an article.  Each
-block of text is labelled by the part of the page that it was written for.
+block of text is labelled by the part of the page that it was written for.  Some parts have no
+telling names, and some names are misleading, so that structure has to decide.
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ OTHER_PARTS = [
                ("div", 'class="banner"'), ("div", 'id="ad-1"')]),
     ("prose", [("div", 'class="cookie-notice"'), ("div", 'class="cookie"'), ("div", 'class="consent"'),
                ("div", 'class="notice"'), ("div", 'role="alert"'), ("div", 'class="newsletter"'),
-               ("div", 'id="cookie-banner"'), ("div", 'class="popup"'), ("dialog", "")]),
+               ("div", 'id="cookie-banner"'), ("div", 'class="popup"'), ("dialog", ""),
+               ("div", 'class="gdpr"'), ("div", 'class="privacy"')]),
     ("mixed", [("aside", ""), ("aside", 'class="sidebar"'), ("div", 'class="sidebar"'),
                ("div", 'id="sidebar"'), ("div", 'class="related"'), ("div", 'class="widget"'),
                ("section", 'class="related"'), ("div", 'class="share"')]),
@@ -42,6 +44,11 @@ OTHER_PARTS = [
                ("div", 'id="footer"')]),
 ]
 
+#: Elements around the article, and often around other parts too.
+WRAPPERS = [("div", 'class="wrapper"'), ("div", 'class="container"'), ("div", 'id="page"'), ("main", ""), ("div", "")]
+#: Share of the parts, and of the articles, whose element has no telling name.
+UNNAMED = 0.17
+
 
 def _words(rng: random.Random, low: int, high: int) -> str:
     text = " ".join(rng.choices(FILLER, k=rng.randint(low, high)))
@@ -52,6 +59,8 @@ def _part(rng: random.Random, kind: str, tag: str, attributes: str) -> list[tupl
     """Pieces of markup with the label of each piece that holds text."""
     kind = rng.choice(["links", "short", "prose"]) if kind == "mixed" else kind
     texts: list[tuple[str, int | None]] = []
+    if kind != "form" and rng.random() < 0.25:
+        texts.append((f"<h{(level := rng.randint(2, 4))}>{_words(rng, 1, 4)}</h{level}>", 0))
     for _ in range(rng.randint(1, 4)):
         if kind == "links":
             texts.append((f'<li><a href="/x">{_words(rng, 1, 4)}</a></li>', 0))
@@ -63,23 +72,43 @@ def _part(rng: random.Random, kind: str, tag: str, attributes: str) -> list[tupl
     return [(f"<{tag} {attributes}>", None), *texts, (f"</{tag}>", None)]
 
 
-def labelled_pages(count: int = 500, seed: int = 11) -> list[list[tuple[str, int | None]]]:
+def labelled_pages(count: int = 1000, seed: int = 12) -> list[list[tuple[str, int | None]]]:
     """Pages as lists of (markup, label): 1 main text, 0 other text, None no text."""
     rng, pages = random.Random(seed), []
+
+    def part() -> list[tuple[str, int | None]]:
+        kind, containers = rng.choice(OTHER_PARTS)
+        tag, attributes = rng.choice(containers)
+        if rng.random() < UNNAMED:
+            tag, attributes = rng.choice(["div", "div", "section"]), ""
+        return _part(rng, kind, tag, attributes)
+
     for _ in range(count):
-        part = lambda: _part(rng, (o := rng.choice(OTHER_PARTS))[0], *rng.choice(o[1]))
-        page = [piece for _ in range(rng.randint(1, 4)) for piece in part()]
+        page = [piece for _ in range(rng.randint(0, 4)) for piece in part()]
         tag, attributes = rng.choice(ARTICLES)
-        wrapped = rng.random() < 0.3
-        page.append((f"{'<main>' if wrapped else ''}<{tag} {attributes}>", None))
+        if rng.random() < UNNAMED:
+            attributes = ""
+        outer = [w for w in WRAPPERS if rng.random() < 0.15]
+        if rng.random() < 0.1:  # a misleading name
+            outer.append(("div", rng.choice(rng.choice(OTHER_PARTS)[1])[1]))
+        sections = rng.random() < 0.15
+        page += [(f"<{t} {a}>", None) for t, a in outer]
+        page.append((f"<{tag} {attributes}>", None))
         if rng.random() < 0.8:
             page.append((f"<h1>{_words(rng, 3, 12)}</h1>", 1))
         for _ in range(rng.randint(1, 9)):
             block = rng.choice(["<p>{}</p>"] * 8 + ["<h2>{}</h2>", "<li>{}</li>", "<blockquote>{}</blockquote>", "<td>{}</td>", "<pre>{}</pre>"])
-            page.append((block.format(_words(rng, 1, 90)), 1))
+            if sections:
+                page.append(("<section>", None))
+            page.append((block.format(_words(rng, 1, rng.choice([8, 90, 90]))), 1))
+            if sections:
+                page += [(f"<p>{_words(rng, 10, 90)}</p>", 1), ("</section>", None)]
             if rng.random() < 0.12:
                 page += part()
-        page.append((f"</{tag}>{'</main>' if wrapped else ''}", None))
-        page += [piece for _ in range(rng.randint(1, 4)) for piece in part()]
+        page.append((f"</{tag}>", None))
+        inside = rng.random() < 0.5  # later parts share the article's wrappers, or not
+        ends = [(f"</{t}>", None) for t, _ in reversed(outer)]
+        rest = [piece for _ in range(rng.randint(0, 4)) for piece in part()]
+        page += [*rest, *ends] if inside else [*ends, *rest]
         pages.append(page)
     return pages
