@@ -108,6 +108,7 @@ def can_link(x: str, y: str, percent: int, words: int) -> Column:
 def chosen(df: DataFrame, column: str, ids: DataFrame) -> DataFrame:
     """Rows of ``df`` joined with the rows of ``ids`` that have the same ``column``.  Up to
     BROADCAST_IDS of those travel to the rows; more are joined by a shuffle."""
+    ids = stored(ids, "chosen")
     few = ids.count() <= BROADCAST_IDS
     return df.join(F.broadcast(ids) if few else ids, column)
 
