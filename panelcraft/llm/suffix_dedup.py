@@ -2,8 +2,9 @@
 
 A string of ``least`` bytes is a window.  Windows that may recur are narrowed down first: each
 holds a mark chosen by its content, neighbouring windows with the same mark are one group, and
-only groups whose mark occurs again matter.  Groups that recur whole need no comparison.  The
-remaining ones, around the edges of shared text, are dealt to shards.  Each shard sorts their
+only groups whose mark occurs again matter, be it in another group or within the same one, as in
+a phrase said over and over.  Groups that recur whole need no comparison.  The remaining ones,
+around the edges of shared text, are dealt to shards.  Each shard sorts their
 suffixes, finds the common prefixes of neighbours, and so the windows that recur within the
 shard.  Windows of different shards are merged as sorted lists by binary search.
 """
@@ -18,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelcraft.llm.components import stored
-from panelcraft.llm.windows import TextHashes, window_groups
+from panelcraft.llm.windows import TextHashes, holds_mark_twice, window_groups
 
 #: Bytes of a mark.  Shorter marks leave fewer groups, and more of them with chance partners.
 MARK = 50
@@ -115,13 +116,15 @@ def _window_groups(least: int):
             rows = []
             for doc, n, text in zip(batch["doc"].to_pylist(), batch["n_bytes"].to_pylist(), batch["text"]):
                 hashes = TextHashes(np.frombuffer(text.as_py().encode(), np.uint8))
-                marks, first, last = window_groups(hashes, least, min(MARK, least))
+                mark = min(MARK, least)
+                marks, first, last = window_groups(hashes, least, mark)
                 rows.append((np.full(len(marks), doc), np.full(len(marks), n, np.int32), marks.view(np.int64),
                              hashes.between(first, last + least - 1).view(np.int64), first.astype(np.int32),
-                             (last + least - 1).astype(np.int32)))
+                             (last + least - 1).astype(np.int32),
+                             holds_mark_twice(hashes, least, mark, marks, first, last)))
             if rows:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*rows)],
-                                                 ["doc", "n_bytes", "mark", "content", "start", "end"])
+                                                 ["doc", "n_bytes", "mark", "content", "start", "end", "twice"])
 
     return run
 
@@ -220,11 +223,11 @@ def repeated_spans(texts: DataFrame, least: int = 200) -> DataFrame:
     """
     long = texts.where(F.col("n_bytes") >= least)
     groups = stored(long.mapInArrow(
-        _window_groups(least), f"{_KEY}, mark bigint, content bigint, start int, end int"), "window-groups")
+        _window_groups(least), f"{_KEY}, mark bigint, content bigint, start int, end int, twice boolean"), "window-groups")
     marks = (groups.groupBy("mark").agg(F.count("*").alias("n"), F.min("content").alias("low"),
-                                        F.max("content").alias("high")).where("n > 1")
-             .select("mark", (F.col("low") != F.col("high")).alias("differ")))
-    groups = stored(groups.join(marks, "mark"), "shared-marks")
+                                        F.max("content").alias("high"), F.max("twice").alias("twice"))
+             .where("n > 1 or twice").select("mark", F.expr("low != high or n = 1").alias("differ")))
+    groups = stored(groups.drop("twice").join(marks, "mark"), "shared-marks")
     # One group stands for all that are equal.
     one = [F.first(c).alias(c) for c in (*KEY, "start", "end", "differ")]
     kinds = stored(groups.groupBy("mark", "content").agg(F.count("*").alias("n"), *one), "different-groups")

@@ -58,3 +58,15 @@ def window_groups(hashes: TextHashes, size: int, mark: int, longest: int = 256)
         since = np.arange(len(marks)) - np.repeat(first, np.diff(first, append=len(marks)))
         first = np.flatnonzero(since % longest == 0)
     return marks[first], first, np.append(first[1:], len(marks))
+
+
+def holds_mark_twice(hashes: TextHashes, size: int, mark: int, marks: np.ndarray, first: np.ndarray,
+                     last: np.ndarray) -> np.ndarray:
+    """Whether each group of :func:`window_groups` holds its mark at two places.
+
+    Only such groups can hold two equal windows, as in text that repeats a short phrase.
+    """
+    places = last - first + size - mark
+    starts = np.cumsum(places) - places
+    at = np.arange(places.sum()) + np.repeat(first - starts, places)
+    return np.add.reduceat(hashes.windows(mark)[at] == np.repeat(marks, places), starts, dtype=np.int64) > 1

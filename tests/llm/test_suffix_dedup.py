@@ -55,6 +55,12 @@ def test_documents_match_a_count(spark, monkeypatch, shard_bytes):
     check(spark, texts, 40)
 
 
+def test_phrase_said_over_and_over_in_one_text(spark):
+    # Made up for the test: each phrase stands in one text only.
+    texts = ["z" * 199, "y" * 201, "Once more. " * 19, "before " + "again, " * 35 + "after", "x" * 120 + "w" * 120]
+    check(spark, texts, 200)
+
+
 def test_repeated_rows_and_empty_table(spark):
     docs = spark.createDataFrame([(1, "x" + "abc" * 70), (1, "x" + "abc" * 70), (None, "y" * 199)], "doc_id long, text string")
     assert sorted(len(r.kept) for r in S.remove_repeats(docs).collect()) == [0, 0, 199]
