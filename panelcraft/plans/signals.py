@@ -57,12 +57,16 @@ def split_sets(features: DataFrame):
     return train, scoring_rows(features, latest), latest
 
 
-def layout_partitions(n: int, rows_per_partition: int = 10_000) -> int:
-    """Partitions for ``n`` training rows: about ``rows_per_partition`` rows each.
+def layout_partitions(n: int, rows_per_partition: int = 10_000, enough: int = 25,
+                      most_rows: int = 250_000) -> int:
+    """Partitions for ``n`` training rows: about ``rows_per_partition`` rows each, up to
+    ``enough`` partitions; these then fill up to ``most_rows`` rows before more are added.
 
+    Every round of a tree fit sends the statistics of all open nodes from each partition and
+    a task result to Spark's driver, so partitions cost more than the rows in them.
     The count depends on the rows alone.  A forest draws its samples per partition, so
     the same table gives the same model on any cluster."""
-    return max(1, math.ceil(n / rows_per_partition))
+    return max(1, min(math.ceil(n / rows_per_partition), enough), math.ceil(n / most_rows))
 
 
 def score_with_models(train: DataFrame, score: DataFrame, models=ALL_MODELS) -> DataFrame:

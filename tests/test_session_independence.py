@@ -38,6 +38,10 @@ def test_training_layout_follows_the_rows():
     assert [layout_partitions(n) for n in (0, 10_000, 10_001, 250_000)] == [1, 1, 2, 25]
 
 
+def test_training_layout_of_large_tables_grows_slowly():
+    assert [layout_partitions(n) for n in (250_001, 5_000_000, 6_250_001, 30_000_000)] == [25, 25, 26, 120]
+
+
 def test_quality_checks_on_empty_and_blank(spark):
     empty = spark.createDataFrame([], RAW)
     assert {r.offending_rows for r in quality_report(empty).collect()} == {0}
