@@ -1,7 +1,7 @@
 """Near duplicates among embeddings, by a forest of random-projection trees.
 
-A tree splits the vectors by random directions at the median, again and again; vectors near
-a split go to both sides.  Vectors are compared only within leaves, by exact cosine, over
+A tree splits the vectors by random directions, again and again, near the median where few
+vectors lie; those next to a split go to both sides.  Vectors are compared only within leaves, by exact cosine, over
 many trees, so a similar pair is missed only if every tree separates it.  Vectors that no
 split can part stay in one large leaf; it is cut into blocks, and each pair of blocks is
 compared on its own, by another task if need be.
@@ -23,8 +23,12 @@ from panelcraft.llm.components import connected_components, stored
 FIT_SAMPLE = 20_000
 TREES = 8
 LEAF = 500
-#: How far from a split a unit vector still goes to both sides.
-SPILL = 0.03
+#: How far from a split a unit vector still goes to both sides, and how far from it vectors may
+#: have near duplicates on the other side; both times the root of the vectors' length, as
+#: projections shrink with it.  Each vector sent both ways is compared twice in all that
+#: follows, so the work grows faster than the table with a wide spill.
+SPILL = 0.08
+NEAR = 0.24
 #: Vectors, about, in each block of a large leaf.
 BLOCK = 2000
 
@@ -49,18 +53,23 @@ def unit_vector(vector: str | Column) -> Column:
 def grow(sample: np.ndarray, share: float, rng: np.random.Generator):
     """A tree of (direction, split, low side, high side) over sampled vectors, each standing
     for ``share`` vectors.  Ends at None where about LEAF vectors or fewer are left, or where
-    a split would send nearly all of them to both sides."""
+    most of them are near every split tried."""
     if len(sample) * share <= LEAF or len(sample) < 4:
         return None
+    scale, tried = np.sqrt(sample.shape[1]), []
     for _ in range(5):
         direction = rng.standard_normal(sample.shape[1])
         direction /= np.linalg.norm(direction)
-        at = sample @ direction
-        split = float(np.median(at))
-        low, high = at <= split + SPILL, at > split - SPILL
-        if max(low.sum(), high.sum()) < 0.85 * len(sample):
-            return direction, split, grow(sample[low], share, rng), grow(sample[high], share, rng)
-    return None
+        at = np.sort(sample @ direction)
+        splits = np.quantile(at, np.linspace(0.35, 0.65, 9))
+        near = np.searchsorted(at, splits + NEAR / scale) - np.searchsorted(at, splits - NEAR / scale)
+        tried.append((near.min(), direction, splits[near.argmin()]))
+    near, direction, split = min(tried, key=lambda t: t[0])
+    if near >= 0.7 * len(sample):
+        return None
+    at, spill = sample @ direction, SPILL / scale
+    return (direction, split, grow(sample[at <= split + spill], share, rng),
+            grow(sample[at > split - spill], share, rng))
 
 
 def leaves(tree, vectors: np.ndarray) -> list[np.ndarray]:
@@ -71,9 +80,10 @@ def leaves(tree, vectors: np.ndarray) -> list[np.ndarray]:
             return
         direction, split, low, high = node
         at = vectors[rows] @ direction
-        walk(low, rows[at <= split + SPILL])
-        walk(high, rows[at > split - SPILL])
+        walk(low, rows[at <= split + spill])
+        walk(high, rows[at > split - spill])
 
+    spill = SPILL / np.sqrt(vectors.shape[1])
     found: list[np.ndarray] = []
     walk(tree, np.arange(len(vectors)))
     return found
@@ -107,10 +117,12 @@ def _compare(least: float):
         np.fill_diagonal(linked, False)
         if pair["low"].iloc[0] != pair["high"].iloc[0]:
             linked &= block[:, None] != block  # pairs within a block are compared on their own
+        own_links = np.flatnonzero(linked.any(axis=1))  # usually few; the rest need no more work
+        linked, ids, copies = linked[np.ix_(own_links, own_links)], ids[own_links], copies[own_links]
         a, b = _forest(linked)
         # One leaf of each tree at a time: pairs that met in an earlier leaf are counted there.
         here, earlier = pair["leaf"].iloc[0], {}
-        for i, own in enumerate(pair["leaves"]):
+        for i, own in enumerate(pair["leaves"].iloc[own_links]):
             for leaf in own:
                 if leaf < here:
                     earlier.setdefault(leaf, []).append(i)

@@ -5,7 +5,7 @@ import math
 import numpy as np
 
 from panelcraft.llm import embedding_dedup
-from panelcraft.llm.embedding_dedup import near_duplicates
+from panelcraft.llm.embedding_dedup import grow, leaves, near_duplicates
 
 NONE = [None, [], [0.0] * 16, [math.nan] + [1.0] * 15, [math.inf] + [1.0] * 15, [None] + [1.0] * 15]
 
@@ -61,3 +61,23 @@ def test_large_group_is_compared_in_blocks(spark, monkeypatch):
     assert all(got[i].n_links == 899 and got[i].component_id == 0 for i in range(900))
     assert all(got[i].n_links == 0 and got[i].kept for i in range(900, 1000))
     assert sizes.value == 0
+
+
+def test_places_in_leaves_grow_with_the_table():
+    rng = np.random.default_rng(2)
+    x = rng.standard_normal((40_000, 64))
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    copies = [sum(map(len, leaves(grow(x[:n], 1, np.random.default_rng(3)), x[:n]))) / n for n in (5_000, 40_000)]
+    assert copies[1] < 1.4 * copies[0] < 2.5
+
+
+def test_large_group_among_others_stays_together():
+    rng = np.random.default_rng(5)
+    x = np.concatenate([rng.standard_normal(64) + 0.12 * rng.standard_normal((4000, 64)), rng.standard_normal((6000, 64))])
+    x /= np.linalg.norm(x, axis=1, keepdims=True)
+    met = np.zeros((4000, 4000), bool)
+    for _ in range(embedding_dedup.TREES):
+        for leaf in leaves(grow(x, 1, rng), x):
+            group = leaf[leaf < 4000]
+            met[np.ix_(group, group)] = True
+    assert met.mean() > 0.99
