@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.operators.bars import resample_prints
 from panelcraft.operators.quality import quality_report
+from panelcraft.plans.replay import features_by_cut
 from panelcraft.plans.signals import layout_partitions, realized_outcomes
 from panelcraft.schemas import RAW
 from panelcraft.sources.sinks import replace_table
@@ -56,3 +57,10 @@ def test_outcome_when_published_month_is_not_stored(spark):
                                   "trade_date date, ticker string, ret_adj double")
     got = {r.trade_date.month: r.realized_return for r in realized_outcomes(published, panel).collect()}
     assert got == {1: 0.3, 2: 0.3, 4: None}
+
+
+def test_replay_shuffles_the_panel_before_replicating_it(spark, capsys):
+    panel = spark.createDataFrame([(dt.date(2025, m, 1), t, "x", 1.0 + m, 5, 0.1, 0.01 * m) for m in (1, 2, 3) for t in "AB"], RAW)
+    features_by_cut(panel, [dt.date(2025, 2, 1), dt.date(2025, 3, 1)]).explain()
+    plan = capsys.readouterr().out
+    assert "hashpartitioning(ticker" in plan and "hashpartitioning(cut" not in plan
