@@ -69,6 +69,27 @@ def layout_partitions(n: int, rows_per_partition: int = 10_000, enough: int = 25
     return max(1, min(math.ceil(n / rows_per_partition), enough), math.ceil(n / most_rows))
 
 
+def boosting_partitions(n: int) -> int:
+    """Partitions for boosting on ``n`` rows: fewer and larger ones than for a forest.
+
+    Each of the many rounds grows one small tree, so a task does little for a row and its
+    own cost counts for more."""
+    return layout_partitions(n, rows_per_partition=50_000, enough=12, most_rows=500_000)
+
+
+PARTITIONS = {"forest": layout_partitions, "boosted": boosting_partitions}
+FITS = {"forest": fit_forest, "boosted": fit_boosted}
+
+
+def fit_trees(train: DataFrame, n: int, model: str):
+    """Fit a ``forest`` or ``boosted`` trees on the ``n`` rows of ``train``, laid out for that model."""
+    layout = stable_training_layout(train, PARTITIONS[model](n)).persist()
+    try:
+        return FITS[model](layout)
+    finally:
+        layout.unpersist()
+
+
 def score_with_models(train: DataFrame, score: DataFrame, models=ALL_MODELS) -> DataFrame:
     """Fit each model on ``train`` and add its prediction column to ``score``."""
     out = score
@@ -78,17 +99,11 @@ def score_with_models(train: DataFrame, score: DataFrame, models=ALL_MODELS) ->
         out = ridge.predict(out, PREDICTION["ridge"])
     trees = [m for m in models if m in ("forest", "boosted")]
     if trees:
-        spark = train.sparkSession
         n = ridge.training_rows if ridge else train.count()
-        layout = stable_training_layout(train, layout_partitions(n)).persist()
-        fits = {"forest": fit_forest, "boosted": fit_boosted}
-        try:
-            # The two fits are independent Spark jobs; running them side by side
-            # keeps the cluster busy while each waits on its own iterations.
-            with ThreadPoolExecutor(max_workers=len(trees)) as pool:
-                models_ = dict(zip(trees, pool.map(lambda m: fits[m](layout), trees)))
-        finally:
-            layout.unpersist()
+        # The two fits are independent Spark jobs; running them side by side
+        # keeps the cluster busy while each waits on its own iterations.
+        with ThreadPoolExecutor(max_workers=len(trees)) as pool:
+            models_ = dict(zip(trees, pool.map(lambda m: fit_trees(train, n, m), trees)))
         for m in trees:
             out = predict_with(models_[m], out, PREDICTION[m])
     return out

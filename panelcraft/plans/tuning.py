@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from panelcraft.operators.models import (
     NoTrainingRows, fit_boosted, fit_forest, predict_with, ridge_statistics, solve_ridge, stable_training_layout)
 from panelcraft.plans.features import feature_build
-from panelcraft.plans.signals import layout_partitions
+from panelcraft.plans.signals import PARTITIONS
 from panelcraft.schemas import LABEL, MODEL_FEATURES
 
 FIRST_VALIDATION_DATE = dt.date(2020, 1, 1)
@@ -44,12 +44,14 @@ def compare_settings(features: DataFrame, split: dt.date = FIRST_VALIDATION_DATE
         scored = solve_ridge(statistics, alpha=penalty).predict(scored, f"p{i}")
     fits = ([("random_forest", float(d), lambda rows, d=d: fit_forest(rows, depth=d)) for d in depths]
             + [("boosted_trees", r, lambda rows, r=r: fit_boosted(rows, learning_rate=r)) for r in learning_rates])
-    layout = stable_training_layout(training, layout_partitions(n[False])).persist()
+    layouts = {name: stable_training_layout(training, PARTITIONS[model](n[False])).persist()
+               for name, model in (("random_forest", "forest"), ("boosted_trees", "boosted"))}
     try:
         with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
-            models = list(pool.map(lambda fit: fit[2](layout), fits))
+            models = list(pool.map(lambda fit: fit[2](layouts[fit[0]]), fits))
     finally:
-        layout.unpersist()
+        for layout in layouts.values():
+            layout.unpersist()
     for (name, setting, _), model in zip(fits, models):
         scored = predict_with(model, scored, f"p{len(candidates)}")
         candidates.append((name, setting))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from panelcraft.operators.bars import resample_prints
 from panelcraft.operators.quality import quality_report
 from panelcraft.plans.replay import features_by_cut
-from panelcraft.plans.signals import layout_partitions, realized_outcomes
+from panelcraft.plans.signals import boosting_partitions, layout_partitions, realized_outcomes
 from panelcraft.schemas import RAW
 from panelcraft.sources.sinks import replace_table
 
@@ -43,6 +43,10 @@ def test_training_layout_of_large_tables_grows_slowly():
     assert [layout_partitions(n) for n in (250_001, 5_000_000, 6_250_001, 30_000_000)] == [25, 25, 26, 120]
 
 
+def test_boosting_runs_few_large_tasks():
+    assert [boosting_partitions(n) for n in (0, 50_000, 450_000, 4_500_000, 27_000_000)] == [1, 1, 9, 12, 54]
+
+
 def test_quality_checks_on_empty_and_blank(spark):
     empty = spark.createDataFrame([], RAW)
     assert {r.offending_rows for r in quality_report(empty).collect()} == {0}
