@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from panelcraft.operators.bars import resample_prints
 from panelcraft.operators.quality import quality_report
-from panelcraft.plans.replay import features_by_cut
+from panelcraft.plans.replay import features_by_cut, stored_by_cut
 from panelcraft.plans.signals import boosting_partitions, layout_partitions, realized_outcomes
 from panelcraft.schemas import RAW
 from panelcraft.sources.sinks import replace_table
@@ -68,3 +68,11 @@ def test_replay_shuffles_the_panel_before_replicating_it(spark, capsys):
     features_by_cut(panel, [dt.date(2025, 2, 1), dt.date(2025, 3, 1)]).explain()
     plan = capsys.readouterr().out
     assert "hashpartitioning(ticker" in plan and "hashpartitioning(cut" not in plan
+
+
+def test_a_cut_is_fitted_without_reading_the_others(spark):
+    rows = spark.createDataFrame([(dt.date(2025, m, 1), t) for m in (1, 2, 3) for t in "AB"], "cut date, ticker string")
+    one = stored_by_cut(rows).where(F.col("cut") == F.lit(dt.date(2025, 2, 1)))
+    assert sorted(one.collect()) == [(dt.date(2025, 2, 1), "A"), (dt.date(2025, 2, 1), "B")]
+    assert all("cut=2025-02-01" in r[0] for r in one.select(F.input_file_name()).collect())
+    assert "PartitionFilters: [isnotnull(cut" in one._jdf.queryExecution().toString()
