@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from panelcraft.llm.components import result_of, stored
 from panelcraft.llm.set_join import (
-    chosen, common_shingles, first_members, linked, linked_components, lists, may_link, parities, profiles,
-    shared_members)
+    chosen, first_members, linked, linked_components, lists, may_link, parities, profiles, shared_members,
+    shingle_counts)
 from panelcraft.llm.shingles import shingle_set, text_blocks, text_shingles
 
 
@@ -29,7 +29,7 @@ from panelcraft.llm.shingles import shingle_set, text_blocks, text_shingles
 PARITY_WORDS = 4
 
 
-def _describe(texts: list[bytes], common: tuple[np.ndarray, np.ndarray], size: int, percent: int) -> pa.StructArray:
+def _describe(texts: list[bytes], counts: np.ndarray, size: int, percent: int) -> pa.StructArray:
     """Per text: the size of its shingle set, a digest of the set, its profile, parities and first members."""
     of_text, found = text_shingles(texts, size)
     n = np.bincount(of_text, minlength=len(texts))
@@ -40,12 +40,12 @@ def _describe(texts: list[bytes], common: tuple[np.ndarray, np.ndarray], size: i
         pa.array(n, pa.int32()), pa.array(digests, pa.binary()),
         pa.array(profiles(of_text, found, len(texts)), pa.binary()),
         lists(parity.ravel(), np.full(len(texts), PARITY_WORDS)),
-        lists(*first_members(of_text, found, n, common, percent))], ["n", "digest", "profile", "parity", "first"])
+        lists(*first_members(of_text, found, n, counts, percent))], ["n", "digest", "profile", "parity", "first"])
 
 
-def _documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
+def describe_documents(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """Per document: the size of its shingle set, a digest of the set, its first members."""
-    shared = docs.sparkSession.sparkContext.broadcast(common_shingles(docs.select("text"), size))
+    shared = docs.sparkSession.sparkContext.broadcast(shingle_counts(docs.select("text"), size))
 
     @F.arrow_udf("n int, digest binary, profile binary, parity array<long>, first array<long>")
     def describe(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -66,7 +66,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85) -> DataFra
     at least ``percent`` / 100.  Null and wordless texts have no shingles and no links.
     Rows that repeat a doc_id are taken as copies of that document's text.
     """
-    described = stored(_documents(docs.select("doc_id", "text"), size, percent), "documents")
+    described = stored(describe_documents(docs.select("doc_id", "text"), size, percent), "documents")
     groups = described.where("n > 0").groupBy("digest").agg(
         F.min(F.struct("id", "n", "first")).alias("s"))
 

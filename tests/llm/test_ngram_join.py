@@ -5,7 +5,8 @@ import random
 import pytest
 
 from panelcraft.llm import shingles
-from panelcraft.llm.ngram_join import keep_one_of_each_group, similar_groups
+from panelcraft.llm.ngram_join import describe_documents, keep_one_of_each_group, similar_groups
+from panelcraft.llm.set_join import shared_members
 
 
 def _sets(text, size):
@@ -53,6 +54,13 @@ def test_filter_and_empty_table(spark):
     assert keep_one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_phrases_of_few_texts_are_not_compared(spark):
+    phrase = " ".join(f"p{i}" for i in range(30))
+    texts = [(i, " ".join(f"t{i}w{k}" for k in range(60)) + " " + phrase) for i in range(4)]
+    sets = describe_documents(spark.createDataFrame(texts, "doc_id long, text string").repartition(3), 4, 85)
+    assert shared_members(sets, sets).count() == 0
+
+
 def test_word_hashes_follow_words(monkeypatch):
     text = "Aa bB\tcc  É é\x0bx " * 40
     words = [w.lower() for w in text.encode().split()]
