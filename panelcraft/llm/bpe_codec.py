@@ -102,25 +102,27 @@ def decode(ids: str | Column, tokenizer: str) -> Column:
     return decode_all(ids)
 
 
+def coded_slices(batches: Iterator[pa.Array], codec: Codec, rows: int) -> Iterator[pa.StructArray]:
+    """``token_ids`` and ``decoded`` of all texts, ``rows`` texts at a time."""
+    for batch in batches:
+        for at in range(0, len(batch), rows) or [0]:
+            ids = [codec.encode(t.as_py() or "") for t in batch[at:at + rows]]
+            yield pa.StructArray.from_arrays(
+                [pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())],
+                ["token_ids", "decoded"])
+
+
 def encode_and_decode(text: str | Column, tokenizer: str, rows: int = 200) -> Column:
     """Struct of ``token_ids`` (array<int>) and the text ``decoded`` from them; null is empty.
 
-    One pass with one set of tables.  Results are packed every ``rows`` texts, so that few of
-    them are held as Python objects.
+    One pass with one set of tables.  Results leave the task every ``rows`` texts, so that
+    neither it nor the executor holds those of a whole batch.
     """
     spec = read_tokenizer(tokenizer)
 
     @F.arrow_udf("token_ids array<int>, decoded string")
     def code_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        codec = Codec(spec)
-        for batch in batches:
-            packed = []
-            for at in range(0, len(batch), rows) or [0]:
-                ids = [codec.encode(t.as_py() or "") for t in batch[at:at + rows]]
-                packed.append(pa.StructArray.from_arrays(
-                    [pa.array(ids, pa.list_(pa.int32())), pa.array(map(codec.decode, ids), pa.string())],
-                    ["token_ids", "decoded"]))
-            yield pa.concat_arrays(packed)
+        return coded_slices(batches, Codec(spec), rows)
 
     return code_all(text)
 

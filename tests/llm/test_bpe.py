@@ -3,6 +3,7 @@
 import hashlib
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -65,6 +66,13 @@ def test_one_pass_equals_encoding_and_decoding(spark, texts):
         assert (r.r.token_ids, r.r.decoded) == (r.ids, r.decoded)
 
 
+def test_results_leave_in_slices(texts):
+    codec = bpe_codec.Codec(read_tokenizer(tokenizer_file("word_bpe_49k.json")))
+    slices = list(bpe_codec.coded_slices(iter([pa.array(texts), pa.array([], pa.string())]), codec, 50))
+    assert max(map(len, slices)) == 50
+    assert [r["token_ids"] for s in slices for r in s.to_pylist()] == list(map(codec.encode, texts))
+
+
 def test_decoded_digest_comes_from_identifiers():
     codec = bpe_codec.Codec(read_tokenizer(tokenizer_file("word_bpe_49k.json")))
     ids = codec.encode("two words")
