@@ -2,6 +2,7 @@
 
 import random
 
+from panelcraft.llm import components, line_dedup, set_join
 from panelcraft.llm.line_dedup import drop_repeated_lines, without_repeated_lines
 
 
@@ -59,3 +60,20 @@ def test_short_lines_with_a_changed_word_match(spark):
     docs = spark.createDataFrame([*texts.items()], "doc_id long, text string")
     kept = {r.doc.doc_id: r.lines.text for r in without_repeated_lines(docs).collect()}
     assert kept == {1: texts[1], 2: "a b c", 3: texts[3]}
+
+
+def test_no_table_outgrows_the_lines(spark, monkeypatch):
+    sizes = []
+
+    def counted(df, label):
+        table = components.stored(df, label)
+        sizes.append(table.count())
+        return table
+
+    for module in (line_dedup, set_join):
+        monkeypatch.setattr(module, "stored", counted)
+    rng = random.Random(4)
+    lines = [" ".join(rng.sample([f"w{i}" for i in range(200)], 20)) for _ in range(40)]
+    docs = spark.createDataFrame([(1, "\n".join(lines))], "doc_id long, text string")
+    assert line_dedup.repeated_lines(docs).count() == 0
+    assert max(sizes) == len(lines)
