@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import unicodedata
 from collections.abc import Iterator
+from functools import partial
 from itertools import chain
 
 import pyarrow as pa
@@ -33,23 +34,28 @@ def normalise(text: str) -> str:
     return unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
 
 
+def encode_word(word: str, of_byte: list[str], ranks: dict, vocab: dict) -> tuple[int, ...]:
+    """Identifiers of one word; symbols without one are left out."""
+    symbols = [of_byte[b] for b in word.encode()]
+    symbols[-1] += WORD_END
+    merge_symbols(symbols, ranks)
+    return tuple(vocab[s] for s in symbols if s is not None and s in vocab)
+
+
 class Codec:
-    """Encodes and decodes with one tokenizer.  ``pieces(text)`` gives the identifiers word by word."""
+    """Encodes and decodes with one tokenizer.  ``pieces(text)`` gives the identifiers word by word.
+
+    Nothing in it refers back to it, so its tables and cached words are freed as soon as a
+    task drops it, and do not add up in a process that runs many tasks.
+    """
 
     def __init__(self, spec: dict):
-        self.ranks = {pair: i for i, pair in enumerate(spec["merges"])}
+        ranks = {pair: i for i, pair in enumerate(spec["merges"])}
         self.vocab, self.special = spec["vocab"], spec["special"]
         self.strings = {i: s for s, i in {**self.vocab, **self.special}.items()}
-        self.of_byte = byte_symbols()
         self.cut = special_pattern(self.special)
         self.words = regex.compile(WORDS).findall
-        self.cache = WordCache(self._word)
-
-    def _word(self, word: str) -> tuple[int, ...]:
-        symbols = [self.of_byte[b] for b in word.encode()]
-        symbols[-1] += WORD_END
-        merge_symbols(symbols, self.ranks)
-        return tuple(self.vocab[s] for s in symbols if s is not None and s in self.vocab)
+        self.cache = WordCache(partial(encode_word, of_byte=byte_symbols(), ranks=ranks, vocab=self.vocab))
 
     def pieces(self, text: str) -> list[tuple[int, ...]]:
         if not self.cut or not self.cut.search(text):

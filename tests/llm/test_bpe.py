@@ -1,7 +1,9 @@
 """Token counts, identifiers and decoded text agree with the tokenizers library."""
 
+import gc
 import hashlib
 import random
+import weakref
 
 import pyarrow as pa
 import pytest
@@ -80,6 +82,18 @@ def test_decoded_digest_comes_from_identifiers():
     assert codec.digests("two words")[2] == hashlib.sha256(b"other words</w>").hexdigest()
 
 
+def test_codec_is_freed_when_dropped():
+    codec = bpe_codec.Codec(read_tokenizer(tokenizer_file("word_bpe_49k.json")))
+    codec.encode("two words")
+    dropped = weakref.ref(codec.cache)
+    gc.disable()
+    try:
+        del codec
+        assert dropped() is None
+    finally:
+        gc.enable()
+
+
 def test_empty_table(spark):
     df = spark.createDataFrame([], "text string")
     assert df.select(bpe_codec.round_trip("text", tokenizer_file("word_bpe_49k.json"))).count() == 0
